@@ -25,6 +25,7 @@ are shuffled on the cell instead (adaptive execution splits hot cells).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,11 @@ from geodemand.functions import wkb
 from geodemand.functions.wkb import RING_SCHEMA, rings_from_batches
 from geodemand.functions.shipping import ship_by_value
 
-# Default cell side: 2^-8 degree, about 430 m at the equator.
-DEFAULT_CELL = 1.0 / 256
+# Default cell side: 2^-8 degree, about 430 m at the equator; ``None`` lets
+# ``cell_side_for`` pick one from the zones' size.
+DEFAULT_CELL = None
+# Cells per typical zone side when the cell side is chosen from the data.
+CELLS_PER_ZONE = 4
 # Largest index, in edge entries, that is broadcast (about 32 bytes each).
 BROADCAST_EDGE_LIMIT = 4_000_000
 
@@ -158,6 +162,24 @@ def union_boundary_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def cell_side_for(edges: DataFrame, cells_per_zone: int = CELLS_PER_ZONE) -> float:
+    """A power-of-two cell side near 1/``cells_per_zone`` of the median zone extent.
+
+    Powers of two keep ``floor(x / side)`` exact for binary doubles.
+    """
+    ext = edges.groupBy("key").agg(
+        F.greatest(
+            F.max(F.greatest("x1", "x2")) - F.min(F.least("x1", "x2")),
+            F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2")),
+        ).alias("extent")
+    )
+    row = ext.agg(F.percentile_approx("extent", 0.5, 1000).alias("m")).first()
+    median = row["m"] if row and row["m"] else 1.0
+    if median <= 0:
+        median = 1.0
+    return 2.0 ** math.floor(math.log2(median / cells_per_zone))
+
+
 def _cell(c: Column, side: float) -> Column:
     return F.floor(c / F.lit(side)).cast("bigint")
 
@@ -196,7 +218,7 @@ class ZoneIndex:
 def build_index(
     edges: DataFrame,
     labels: DataFrame | None = None,
-    side: float = DEFAULT_CELL,
+    side: float | None = DEFAULT_CELL,
     label_columns: tuple[str, ...] = (),
 ) -> ZoneIndex:
     """Build the grid index from zone edges (key, x1, y1, x2, y2).
@@ -204,7 +226,12 @@ def build_index(
     ``labels`` (key plus ``label_columns``) are carried into each candidate so
     the lookup needs no second join. The index is materialised with
     ``cache`` and sized with one small job, which decides how it is joined.
+    With ``side`` None the cell side is chosen from the zones' size.
     """
+    # Every branch below reads the edges; decode them once.
+    edges = edges.select("key", "x1", "y1", "x2", "y2").cache()
+    if side is None:
+        side = cell_side_for(edges)
     e = edges.select(
         "key",
         "x1",
@@ -281,6 +308,7 @@ def build_index(
         .cache()
     )
     stats = cells.agg(F.count(F.lit(1)).alias("c"), F.sum("n_edges").alias("n")).first()
+    edges.unpersist()
     return ZoneIndex(
         cells=cells.drop("n_edges"),
         side=side,

@@ -38,7 +38,7 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
     )
 
 
-def service_index(outline: DataFrame, side: float = DEFAULT_CELL) -> ZoneIndex:
+def service_index(outline: DataFrame, side: float | None = DEFAULT_CELL) -> ZoneIndex:
     """Grid index of the union of all outline pieces (one region, key 0)."""
     pieces = outline.select(
         F.monotonically_increasing_id().alias("piece"), "geometry"

@@ -54,7 +54,7 @@ ENRICHED_SCHEMA = (
 )
 
 
-def zone_index(zones: DataFrame, side: float = DEFAULT_CELL) -> ZoneIndex:
+def zone_index(zones: DataFrame, side: float | None = DEFAULT_CELL) -> ZoneIndex:
     """Grid index of the zone polygons, carrying their raw labels."""
     labels = zones.select(
         F.col("objectid").cast("bigint").alias("key"),

@@ -46,7 +46,7 @@ def _start(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def zones_index(spark: SparkSession, tables_dir: str, side: float = DEFAULT_CELL) -> ZoneIndex:
+def zones_index(spark: SparkSession, tables_dir: str, side: float | None = DEFAULT_CELL) -> ZoneIndex:
     """Grid index of the zone table, built once per session and folder."""
     key = (id(spark), tables_dir, side, "zones")
     if key not in _INDEXES:
@@ -54,7 +54,7 @@ def zones_index(spark: SparkSession, tables_dir: str, side: float = DEFAULT_CELL
     return _INDEXES[key]
 
 
-def area_index(spark: SparkSession, tables_dir: str, side: float = DEFAULT_CELL) -> ZoneIndex:
+def area_index(spark: SparkSession, tables_dir: str, side: float | None = DEFAULT_CELL) -> ZoneIndex:
     """Grid index of the service area (union of the city outline pieces)."""
     key = (id(spark), tables_dir, side, "area")
     if key not in _INDEXES:

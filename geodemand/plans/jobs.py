@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
-from geodemand.plans import areas, features, landing, profiles, quality, reports
+from geodemand.plans import areas, features, landing, models, profiles, quality, reports
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, zone_index
 from geodemand.plans.orders import timed_orders, zoned_orders
 from geodemand.plans.store import store_for
@@ -371,3 +371,94 @@ def load_dimension_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         snap = store.save_table(src.read_table(spark, tables_dir, name), table)
         counts.append((name, snap.count()))
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+
+
+# --- demand models -------------------------------------------------------------
+
+
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    """The one path where the chosen demand model is saved and loaded."""
+    return store_for(spark, tables_dir).path("models/demand_model")
+
+
+def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training feature table, computed and written once per run."""
+    return demand_features(spark, tables_dir)
+
+
+def train_demand_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the three regressors, keep all metrics and save the chosen model."""
+    trained = models.train_demand_models(_feature_table(spark, tables_dir))
+    models.save_model(trained.model, model_path(spark, tables_dir))
+    return store_for(spark, tables_dir).overwrite(trained.metrics, "model_metrics")
+
+
+def _chosen_model(spark: SparkSession, tables_dir: str):
+    path = model_path(spark, tables_dir)
+    try:
+        return models.load_model(path)
+    except Exception:
+        train_demand_models(spark, tables_dir)
+        return models.load_model(path)
+
+
+def _fit_all(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    rows = _feature_table(spark, tables_dir)
+    return models.predictions(models.fit(rows, name), rows)
+
+
+def fit_linear_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_all(spark, tables_dir, "LinearRegression")
+
+
+def fit_forest_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_all(spark, tables_dir, "RandomForest")
+
+
+def fit_boosted_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _fit_all(spark, tables_dir, "GradientBoostedTrees")
+
+
+def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.scaled_feature_vectors(feature_rows(spark, tables_dir))
+
+
+def model_bias_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bias of the chosen model per neighborhood over all history; writes the bias table."""
+    rows = _feature_table(spark, tables_dir)
+    scored = _chosen_model(spark, tables_dir).transform(rows)
+    bias = models.prediction_bias(scored)
+    return store_for(spark, tables_dir).overwrite(bias, "model_bias").orderBy("neighborhood")
+
+
+def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tomorrow's units per neighborhood from the saved model, with its bias.
+
+    The result is computed once into a folder, and the catalog table is
+    created from that folder, so both copies hold the same rows.
+    """
+    rows = _feature_table(spark, tables_dir)
+    model = _chosen_model(spark, tables_dir)
+    tomorrow = features.next_day_features(rows, as_of(spark))
+    result = models.forecast(model, tomorrow, rows)
+    store = store_for(spark, tables_dir)
+    published = store.overwrite(result, "gold_demand_prediction")
+    store.save_table(published, "gold_demand_prediction_table")
+    return published
+
+
+def score_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the chosen model, then load and score it in a separate session."""
+    train_demand_models(spark, tables_dir)
+    path = model_path(spark, tables_dir)
+    table = store_for(spark, tables_dir).path("gold_train_model_dataset")
+    other = spark.newSession()
+    use_utc(other)
+    return models.predictions(models.load_model(path), other.read.parquet(table))
+
+
+def time_split_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit before the reporting month, measure on the reporting month."""
+    end = period_end_date(spark)
+    start = end[:8] + "01"
+    return models.time_split_backtest(_feature_table(spark, tables_dir), start, end)

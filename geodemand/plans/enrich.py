@@ -85,8 +85,8 @@ def with_event_time(orders: DataFrame, source: str = "date", name: str = "event_
     return orders.withColumn(name, parse_event_time(source))
 
 
-def enrich(kept: DataFrame, index: ZoneIndex) -> DataFrame:
-    """The sixteen enriched columns for deduplicated orders."""
+def enrich(kept: DataFrame, index: ZoneIndex, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The sixteen enriched columns for deduplicated orders, then the ``keep`` columns."""
     t = F.col("_t")
     df = with_zone(with_event_time(kept, name="_t"), index)
     return df.select(
@@ -106,4 +106,5 @@ def enrich(kept: DataFrame, index: ZoneIndex) -> DataFrame:
         F.hour(t).alias("event_hour"),
         F.minute(t).alias("event_minute"),
         F.second(t).alias("event_second"),
+        *keep,
     )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
-from geodemand.plans import areas, features, landing, models, profiles, quality, reports
-from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, zone_index
+from geodemand.plans import areas, features, incremental, landing, models, profiles, quality, reports
+from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone, zone_index
 from geodemand.plans.orders import timed_orders, zoned_orders
 from geodemand.plans.store import store_for
 from geodemand.session import use_utc
@@ -462,3 +462,109 @@ def time_split_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     end = period_end_date(spark)
     start = end[:8] + "01"
     return models.time_split_backtest(_feature_table(spark, tables_dir), start, end)
+
+
+# --- incremental daily merges ---------------------------------------------------
+
+# Arrivals before this UTC day form the initial load of the incremental jobs.
+INCREMENTAL_CUTOFF = "2025-06-01"
+
+
+def upsert_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer profiles kept current by merging each arrival day's new orders."""
+    _start(spark)
+    customers = src.read_customers(spark, tables_dir)
+    return incremental.upsert_profiles(
+        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "silver_customers_merged",
+        "customer_id", INCREMENTAL_CUTOFF,
+        lambda stats: profiles.customer_rows(stats, customers, as_of(spark)),
+    )
+
+
+def upsert_employee_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee profiles kept current by merging each arrival day's new orders."""
+    _start(spark)
+    employees = src.read_employees(spark, tables_dir)
+    return incremental.upsert_profiles(
+        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "silver_employees_merged",
+        "employee_id", INCREMENTAL_CUTOFF,
+        lambda stats: profiles.employee_rows(stats, employees, as_of(spark)),
+    )
+
+
+def refresh_daily_reports_for_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily operations and inconsistency figures, rewriting only the order days late files touch."""
+    _start(spark)
+    index = zones_index(spark, tables_dir)
+    return incremental.refresh_daily_reports(
+        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "gold_daily_reports",
+        INCREMENTAL_CUTOFF, lambda new: with_zone(new, index),
+    )
+
+
+# --- end to end ----------------------------------------------------------------------
+
+# Layer tables, in the order the scheduled refresh fills them.
+LAYER_TABLES = [
+    "bronze_orders", "silver_orders_stream", "silver_customers", "silver_employees",
+    "gold_location_customers", "gold_performance_employees", "gold_location_employees",
+    "gold_performance_operation", "gold_inconsistencies_report", "gold_train_model_dataset",
+    "gold_demand_prediction",
+]
+
+
+def scheduled_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the scheduled job end to end, in dependency order.
+
+    Landing files are ingested and merged into the order log, the log is
+    enriched incrementally, then profiles, zone, employee, daily, feature and
+    forecast tables are rebuilt. Returns one row per step with the rows of
+    the table it wrote.
+    """
+    from geodemand.streaming import jobs as streams
+
+    _start(spark)
+    steps = [
+        ("ingest_landing_orders", streams.ingest_landing_orders),
+        ("merge_landing_into_order_log", merge_landing_into_order_log),
+        ("enrich_orders_incremental", streams.enrich_orders_incremental),
+        ("customer_profiles", customer_profiles),
+        ("employee_profiles", employee_profiles),
+        ("zone_demand_ranking", zone_demand_ranking),
+        ("employee_performance", employee_performance),
+        ("employee_last_location", employee_last_location),
+        ("daily_operations", daily_operations),
+        ("daily_inconsistencies", daily_inconsistencies),
+        ("demand_features", demand_features),
+        ("train_demand_models", train_demand_models),
+        ("forecast_demand", forecast_demand),
+    ]
+    done = []
+    for order, (name, job) in enumerate(steps, start=1):
+        done.append((order, name, job(spark, tables_dir).count()))
+    return spark.createDataFrame(done, "step INT, job STRING, row_count BIGINT")
+
+
+def empty_tables_keep_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty the layer tables of a store, keeping their schemas.
+
+    Streams that fed an emptied table must restart from new checkpoints; the
+    store starts a new checkpoint generation, so the next stream runs begin
+    afresh. Returns each table with its rows before and after.
+    """
+    _start(spark)
+    store = store_for(spark, tables_dir)
+    out = []
+    for name in LAYER_TABLES:
+        if not store.exists(name):
+            continue
+        table = store.read(name)
+        before = table.count()
+        schema = table.schema
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(store.path(name))
+        after = store.read(name)
+        out.append((name, before, after.count(), after.schema == schema))
+    store.new_checkpoint_generation()
+    return spark.createDataFrame(
+        out, "table_name STRING, rows_before BIGINT, rows_after BIGINT, schema_kept BOOLEAN"
+    )

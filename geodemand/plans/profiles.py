@@ -49,8 +49,13 @@ def _as_of(as_of: str):
 
 def customer_profiles(timed: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
     """One row per customer some kept order names; others are left out."""
+    return customer_rows(order_stats(timed, "customer_id"), customers, as_of)
+
+
+def customer_rows(stats: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
+    """Customer profile rows from per-id order figures (``_id`` keyed)."""
     ts, day = _as_of(as_of)
-    stats = order_stats(timed, "customer_id").withColumnRenamed("_id", "customer_id")
+    stats = stats.withColumnRenamed("_id", "customer_id")
     return customers.join(stats, "customer_id", "inner").select(
         F.col("customer_id").cast("bigint"),
         "name",
@@ -70,9 +75,14 @@ def customer_profiles(timed: DataFrame, customers: DataFrame, as_of: str) -> Dat
 
 def employee_profiles(timed: DataFrame, employees: DataFrame, as_of: str) -> DataFrame:
     """One row per employee; those without sales get NULL figures and load_date."""
+    return employee_rows(order_stats(timed, "employee_id"), employees, as_of)
+
+
+def employee_rows(stats: DataFrame, employees: DataFrame, as_of: str) -> DataFrame:
+    """Employee profile rows from per-id order figures (``_id`` keyed)."""
     ts, day = _as_of(as_of)
     stats = (
-        order_stats(timed, "employee_id")
+        stats
         .withColumnRenamed("_id", "employee_id")
         .withColumn("_matched", F.lit(True))
     )

@@ -40,6 +40,24 @@ class Store:
         except Exception:
             return False
 
+    def checkpoint_generation(self) -> int:
+        try:
+            return int(self.spark.read.parquet(self.path("_generation")).first()["generation"])
+        except Exception:
+            return 0
+
+    def new_checkpoint_generation(self) -> int:
+        """Start new stream checkpoints (after tables were emptied); returns the generation."""
+        gen = self.checkpoint_generation() + 1
+        self.spark.createDataFrame([(gen,)], "generation INT").write.mode("overwrite").parquet(
+            self.path("_generation")
+        )
+        return gen
+
+    def checkpoint(self, name: str) -> str:
+        """Checkpoint folder of a stream in the current generation."""
+        return self.path(f"_checkpoints/g{self.checkpoint_generation()}/{name}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

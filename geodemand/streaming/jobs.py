@@ -39,7 +39,7 @@ def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _checkpoint(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return store_for(spark, tables_dir).path(f"_checkpoints/{name}")
+    return store_for(spark, tables_dir).checkpoint(name)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> BatchTable:

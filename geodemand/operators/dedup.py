@@ -5,10 +5,12 @@ an order in later files, sometimes with other values. The kept copy of each
 ``order_id`` is the one with the earliest ``arrived_at``, then the smallest
 ``file_name``; all NULL ids form one group.
 
-This is a hash aggregation on ``order_id`` taking the minimum of a struct that
-leads with the ordering keys, so Spark combines copies map-side before the
-shuffle and never sorts whole partitions (a ``row_number`` window would). Only
-the columns a job asks for travel through the shuffle.
+This is an aggregation on ``order_id`` with ``min_by`` ordered by
+(``arrived_at``, ``file_name``), so Spark combines copies map-side before the
+shuffle; a group of any size (all NULL ids, say) shrinks to one row per map
+task instead of landing whole in one task, as it would under a
+``row_number`` window. Only the columns a job asks for travel through the
+shuffle.
 """
 
 from __future__ import annotations
@@ -35,9 +37,12 @@ def kept_orders(
     returned too.
     """
     payload = [c for c in columns if c != "order_id" and c not in ORDER_KEYS]
-    first = F.min(F.struct(*[F.col(k) for k in ORDER_KEYS], *[F.col(c) for c in payload]))
-    out = feed.groupBy("order_id").agg(first.alias("_kept"))
-    keep = ["order_id"] + [F.col(f"_kept.{c}").alias(c) for c in payload]
     if keep_arrival:
-        keep += [F.col(f"_kept.{k}").alias(k) for k in ORDER_KEYS]
-    return out.select(*keep)
+        payload += list(ORDER_KEYS)
+    if not payload:
+        return feed.select("order_id").distinct()
+    order = F.struct(*[F.col(k) for k in ORDER_KEYS])
+    # Copies tied on (arrived_at, file_name) are identical, so any of them will do.
+    first = F.min_by(F.struct(*[F.col(c) for c in payload]), order)
+    out = feed.groupBy("order_id").agg(first.alias("_kept"))
+    return out.select("order_id", *[F.col(f"_kept.{c}").alias(c) for c in payload])

@@ -382,23 +382,28 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training feature table, computed and written once per run."""
+    """The training feature table, written once per job and read back."""
     return demand_features(spark, tables_dir)
 
 
-def train_demand_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the three regressors, keep all metrics and save the chosen model."""
-    trained = models.train_demand_models(_feature_table(spark, tables_dir))
+def _train(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    trained = models.train_demand_models(rows)
     models.save_model(trained.model, model_path(spark, tables_dir))
     return store_for(spark, tables_dir).overwrite(trained.metrics, "model_metrics")
 
 
-def _chosen_model(spark: SparkSession, tables_dir: str):
+def train_demand_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the three regressors, keep all metrics and save the chosen model."""
+    return _train(spark, tables_dir, _feature_table(spark, tables_dir))
+
+
+def _chosen_model(spark: SparkSession, tables_dir: str, rows: DataFrame):
+    """The saved model; trained on ``rows`` first when none is saved yet."""
     path = model_path(spark, tables_dir)
     try:
         return models.load_model(path)
     except Exception:
-        train_demand_models(spark, tables_dir)
+        _train(spark, tables_dir, rows)
         return models.load_model(path)
 
 
@@ -426,7 +431,7 @@ def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_bias_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bias of the chosen model per neighborhood over all history; writes the bias table."""
     rows = _feature_table(spark, tables_dir)
-    scored = _chosen_model(spark, tables_dir).transform(rows)
+    scored = _chosen_model(spark, tables_dir, rows).transform(rows)
     bias = models.prediction_bias(scored)
     return store_for(spark, tables_dir).overwrite(bias, "model_bias").orderBy("neighborhood")
 
@@ -438,7 +443,7 @@ def forecast_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     created from that folder, so both copies hold the same rows.
     """
     rows = _feature_table(spark, tables_dir)
-    model = _chosen_model(spark, tables_dir)
+    model = _chosen_model(spark, tables_dir, rows)
     tomorrow = features.next_day_features(rows, as_of(spark))
     result = models.forecast(model, tomorrow, rows)
     store = store_for(spark, tables_dir)

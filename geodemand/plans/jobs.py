@@ -18,7 +18,7 @@ from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
 from geodemand.plans import areas, features, incremental, landing, models, profiles, quality, reports
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone, zone_index
-from geodemand.plans.orders import timed_orders, zoned_orders
+from geodemand.plans.orders import orders_from_enriched, timed_orders, zoned_orders
 from geodemand.plans.store import store_for
 from geodemand.session import use_utc
 from geodemand.sources import landing as landing_src
@@ -511,7 +511,7 @@ def refresh_daily_reports_for_late_orders(spark: SparkSession, tables_dir: str)
 
 # Layer tables, in the order the scheduled refresh fills them.
 LAYER_TABLES = [
-    "bronze_orders", "silver_orders_stream", "silver_customers", "silver_employees",
+    "bronze_orders", "silver_orders", "silver_orders_stream", "silver_customers", "silver_employees",
     "gold_location_customers", "gold_performance_employees", "gold_location_employees",
     "gold_performance_operation", "gold_inconsistencies_report", "gold_train_model_dataset",
     "gold_demand_prediction",
@@ -521,32 +521,52 @@ LAYER_TABLES = [
 def scheduled_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scheduled job end to end, in dependency order.
 
-    Landing files are ingested and merged into the order log, the log is
-    enriched incrementally, then profiles, zone, employee, daily, feature and
-    forecast tables are rebuilt. Returns one row per step with the rows of
-    the table it wrote.
+    Landing files are ingested and merged into the writable order log, and
+    the log is enriched incrementally. Every report then reads that enriched table, so
+    the order log is deduplicated and zoned once per run, not once per report.
+    Returns one row per step with the rows of the table it wrote.
     """
     from geodemand.streaming import jobs as streams
 
     _start(spark)
-    steps = [
-        ("ingest_landing_orders", streams.ingest_landing_orders),
-        ("merge_landing_into_order_log", merge_landing_into_order_log),
-        ("enrich_orders_incremental", streams.enrich_orders_incremental),
-        ("customer_profiles", customer_profiles),
-        ("employee_profiles", employee_profiles),
-        ("zone_demand_ranking", zone_demand_ranking),
-        ("employee_performance", employee_performance),
-        ("employee_last_location", employee_last_location),
-        ("daily_operations", daily_operations),
-        ("daily_inconsistencies", daily_inconsistencies),
-        ("demand_features", demand_features),
-        ("train_demand_models", train_demand_models),
-        ("forecast_demand", forecast_demand),
-    ]
-    done = []
-    for order, (name, job) in enumerate(steps, start=1):
-        done.append((order, name, job(spark, tables_dir).count()))
+    store = store_for(spark, tables_dir)
+    done: list[tuple[int, str, int]] = []
+
+    def step(name: str, table: DataFrame) -> DataFrame:
+        done.append((len(done) + 1, name, table.count()))
+        return table
+
+    step("ingest_landing_orders", streams.ingest_landing_orders(spark, tables_dir))
+    step("merge_landing_into_order_log", merge_landing_into_order_log(spark, tables_dir))
+    log = order_log(spark, tables_dir)
+    silver = step("enrich_order_log", streams.enrich_order_log(spark, tables_dir, log))
+    orders = orders_from_enriched(silver)
+    customers = src.read_customers(spark, tables_dir)
+    employees = src.read_employees(spark, tables_dir)
+    zones = src.read_zones(spark, tables_dir)
+    clock = as_of(spark)
+    step("customer_profiles", store.overwrite(
+        profiles.customer_profiles(orders, customers, clock), "silver_customers"))
+    step("employee_profiles", store.overwrite(
+        profiles.employee_profiles(orders, employees, clock), "silver_employees"))
+    centroids = areas.zone_centroids(zones).withColumnRenamed("objectid", "key")
+    step("zone_demand_ranking", store.overwrite(
+        reports.zone_demand_ranking(orders, zones, centroids), "gold_location_customers"))
+    step("employee_performance", store.overwrite(
+        reports.employee_performance(orders, employees), "gold_performance_employees"))
+    step("employee_last_location", store.overwrite(
+        reports.employee_last_location(orders, employees), "gold_location_employees"))
+    step("daily_operations", store.overwrite(
+        reports.daily_operations(orders), "gold_performance_operation"))
+    step("daily_inconsistencies", store.overwrite(
+        reports.daily_inconsistencies(orders), "gold_inconsistencies_report"))
+    rows = step("demand_features", store.overwrite(
+        features.demand_features(orders), "gold_train_model_dataset"))
+    step("train_demand_models", _train(spark, tables_dir, rows))
+    model = models.load_model(model_path(spark, tables_dir))
+    result = models.forecast(model, features.next_day_features(rows, clock), rows)
+    published = step("forecast_demand", store.overwrite(result, "gold_demand_prediction"))
+    store.save_table(published, "gold_demand_prediction_table")
     return spark.createDataFrame(done, "step INT, job STRING, row_count BIGINT")
 
 

@@ -34,3 +34,17 @@ def zoned_orders(
     """Kept, timed orders with ``objectid``, ``district`` and ``neighborhood``."""
     cols = list(dict.fromkeys([*columns, "latitude", "longitude"]))
     return with_zone(timed_orders(feed, cols, keep_arrival), index)
+
+
+def orders_from_enriched(enriched: DataFrame) -> DataFrame:
+    """Report input from the enriched-orders table: no second dedup or zone join.
+
+    The enriched table already holds one row per order id with its zone; this
+    restores the raw ``date`` text and the parsed ``event_time`` and
+    ``approved_date`` the reports group on.
+    """
+    return (
+        enriched.withColumnRenamed("event_date", "date")
+        .withColumn("event_time", parse_event_time("date"))
+        .withColumn("approved_date", F.to_date("event_time"))
+    )

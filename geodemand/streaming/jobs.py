@@ -85,6 +85,23 @@ def enrich_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.read(ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
+def enrich_order_log(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+    """Enrich a writable order log (the export plus merged landing orders) as a stream.
+
+    Files the merges append to the log are picked up by the next run.
+    """
+    use_utc(spark)
+    out = _table(spark, tables_dir, "silver_orders")
+    P.enrich_incremental(
+        spark,
+        stream_parquet_table(spark, log_path),
+        batch_jobs.zones_index(spark, tables_dir),
+        out,
+        _checkpoint(spark, tables_dir, "silver_orders"),
+    )
+    return out.read(ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
+
+
 def stream_landing_to_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files to raw orders to enriched orders: two streams, two checkpoints.
 

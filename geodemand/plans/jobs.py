@@ -263,6 +263,15 @@ def zone_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zone_daily_demand(_zoned(spark, tables_dir, ["order_id", "quantity_products"]))
 
 
+def zone_demand_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and units per km² for each zone polygon and month."""
+    _start(spark)
+    zones = src.read_zones(spark, tables_dir)
+    zoned = _zoned(spark, tables_dir, ["order_id", "quantity_products"])
+    centroids = areas.zone_centroids(zones).withColumnRenamed("objectid", "key")
+    return reports.zone_demand_density(zoned, zones, centroids)
+
+
 # --- demand features ---------------------------------------------------------
 
 

@@ -294,3 +294,47 @@ def arrival_lag_profile(timed_with_arrival: DataFrame, utc_offset_hours: int = -
             F.max("_lag").cast("bigint").alias("max_lag_s"),
         )
     )
+
+
+# Kilometres per degree of latitude (mean Earth radius 6371.0088 km).
+KM_PER_DEGREE = 111.195
+
+
+def zone_demand_density(zoned: DataFrame, zones: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Orders and units per zone polygon and month, and units per square kilometre.
+
+    Orders are counted on the zone that contains them (by ``objectid``, so
+    zones sharing a label stay apart); orders in no zone or without a time
+    are left out. A zone's area in km² scales its planar area in square
+    degrees by the local length of a degree of longitude (cosine of the
+    centroid latitude), which is accurate for city-sized zones.
+    """
+    monthly = (
+        zoned.where(F.col("objectid").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("objectid", F.to_date(F.date_trunc("month", "event_time")).alias("month"))
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.sum("quantity_products").cast("bigint").alias("units"),
+        )
+    )
+    km2 = (
+        F.col("area") * F.lit(KM_PER_DEGREE) * F.lit(KM_PER_DEGREE)
+        * F.cos(F.radians("centroid_lat"))
+    )
+    places = zones.select(
+        F.col("objectid").cast("bigint").alias("objectid"),
+        F.col("identificacion").alias("district"),
+        F.col("nombre").alias("neighborhood"),
+    ).join(
+        centroids.select(F.col("key").alias("objectid"), km2.alias("area_km2")), "objectid"
+    )
+    return monthly.join(places, "objectid").select(
+        "objectid",
+        "district",
+        "neighborhood",
+        "month",
+        "orders",
+        "units",
+        "area_km2",
+        F.when(F.col("area_km2") > 0, F.col("units") / F.col("area_km2")).alias("units_per_km2"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import struct
 
 import numpy as np
@@ -202,3 +203,26 @@ def test_cell_side_does_not_change_zones(spark, data_root):
         located = areas.locate_order_points(feed, zone_index(zones, side))
         results.append(sorted((r["file_name"], r["objectid"] or -1) for r in located.collect()))
     assert results[0] == results[1]
+
+
+def test_zone_demand_density_adds_up(spark, data_root):
+    from geodemand.plans.orders import zoned_orders
+
+    tables_dir = f"{data_root}/sf0.001"
+    got = jobs.zone_demand_density(spark, tables_dir)
+    zoned = zoned_orders(spark.read.parquet(f"{tables_dir}/order_feed.parquet"),
+                         jobs.zones_index(spark, tables_dir), ["order_id", "quantity_products"])
+    expected = zoned.where(F.col("objectid").isNotNull() & F.col("event_time").isNotNull()).agg(
+        F.sum("quantity_products")).first()[0]
+    assert got.agg(F.sum("units")).first()[0] == expected
+    assert got.where(F.abs(F.col("units_per_km2") * F.col("area_km2") - F.col("units")) > 1e-6).count() == 0
+    # A zone of 1/64 by 1/64 degree near the equator is about 3 km².
+    z = zones_df(spark, [(1, "D", "n", wkb_polygon([[(0, 0), (1 / 64, 0), (1 / 64, 1 / 64), (0, 1 / 64)]]))])
+    c = areas.zone_centroids(z).withColumnRenamed("objectid", "key")
+    from geodemand.plans.reports import zone_demand_density
+
+    orders = spark.createDataFrame(
+        [("o1", 6, 1, dt.datetime(2025, 1, 3, 10, 0, 0))],
+        "order_id STRING, quantity_products INT, objectid BIGINT, event_time TIMESTAMP")
+    r = zone_demand_density(orders, z, c).first()
+    assert r["area_km2"] == pytest.approx((111.195 / 64) ** 2, rel=1e-3)

@@ -83,7 +83,7 @@ def enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched-orders table; a rerun over the same input adds no rows."""
     store = store_for(spark, tables_dir)
-    return store.append_new(enriched_orders(spark, tables_dir), "silver_orders", "order_id")
+    return store.append_new(enriched_orders(spark, tables_dir), "silver_orders_batch", "order_id")
 
 
 def locate_order_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,7 +520,7 @@ def refresh_daily_reports_for_late_orders(spark: SparkSession, tables_dir: str)
 
 # Layer tables, in the order the scheduled refresh fills them.
 LAYER_TABLES = [
-    "bronze_orders", "silver_orders", "silver_orders_stream", "silver_customers", "silver_employees",
+    "bronze_orders", "silver_orders", "silver_orders_batch", "silver_orders_stream", "silver_customers", "silver_employees",
     "gold_location_customers", "gold_performance_employees", "gold_location_employees",
     "gold_performance_operation", "gold_inconsistencies_report", "gold_train_model_dataset",
     "gold_demand_prediction",

@@ -123,18 +123,24 @@ def unresolved_order_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route each landed file to the trusted orders or to quarantine."""
+    """Route each landed file to the trusted orders or to quarantine.
+
+    The routed rows are computed and written once; the trusted and quarantine
+    tables are filtered copies of that table, so each file lands in exactly
+    one of them.
+    """
     _start(spark)
     feed = _feed(spark, tables_dir)
     store = store_for(spark, tables_dir)
-    decisions = store.overwrite(
-        quality.quarantine_decisions(feed, area_index(spark, tables_dir)), "order_decisions"
+    routed = store.overwrite(
+        quality.route_landed_files(feed, area_index(spark, tables_dir)), "order_routing"
+    )
+    store.overwrite(routed.where(F.col("status") == "clean").select(*feed.columns), "trusted_orders")
+    store.overwrite(
+        routed.where(F.col("status") == "quarantined").select(*feed.columns, "reason"),
+        "quarantined_orders",
     )
-    files = feed.dropDuplicates(["file_name"])
-    routed = files.join(decisions.select("file_name", "status", "reason"), "file_name")
-    store.overwrite(routed.where(F.col("status") == "clean").drop("status", "reason"), "trusted_orders")
-    store.overwrite(routed.where(F.col("status") == "quarantined").drop("status"), "quarantined_orders")
-    return decisions
+    return routed.select("file_name", "order_id", "status", "reason")
 
 
 def conflicting_order_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,16 +51,18 @@ def conflicting_order_copies(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_decisions(feed: DataFrame, service_index: ZoneIndex) -> DataFrame:
-    """One row per distinct landing file: ``clean`` or ``quarantined`` with its first failed rule.
+def route_landed_files(feed: DataFrame, service_index: ZoneIndex) -> DataFrame:
+    """Each distinct landing file's row with ``status`` and its first failed rule.
 
     Rules, in order: missing_order_id, duplicate_order (not the earliest copy
     of its id by arrival, then file name), bad_date, bad_quantity, bad_id,
-    no_point, outside_city.
+    no_point, outside_city. Status is ``clean`` when all pass, else
+    ``quarantined``.
     """
     files = feed.dropDuplicates(["file_name"])
     with_id = files.where(F.col("order_id").isNotNull())
-    # The earliest copy per id; rows without an id stay out of this shuffle.
+    # The earliest copy per id; rows without an id stay out of this shuffle,
+    # and a hot id is split by adaptive skew handling in the join.
     earliest = with_id.groupBy("order_id").agg(
         F.min(F.struct(*[F.col(k) for k in ORDER_KEYS])).alias("_first")
     )
@@ -68,7 +70,7 @@ def quarantine_decisions(feed: DataFrame, service_index: ZoneIndex) -> DataFrame
         "_dup",
         (F.col("_first.arrived_at") != F.col("arrived_at"))
         | (F.col("_first.file_name") != F.col("file_name")),
-    )
+    ).drop("_first")
     lat, lon = F.col("latitude"), F.col("longitude")
     no_point = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
     bad_id = (
@@ -86,18 +88,21 @@ def quarantine_decisions(feed: DataFrame, service_index: ZoneIndex) -> DataFrame
         .when(no_point, "no_point")
         .when(F.col("_area").isNull(), "outside_city")
     )
-    decided = located.select("file_name", "order_id", reason.alias("reason"))
+    cols = feed.columns
+    decided = located.select(*cols, reason.alias("reason"))
     missing = files.where(F.col("order_id").isNull()).select(
-        "file_name", "order_id", F.lit("missing_order_id").alias("reason")
+        *cols, F.lit("missing_order_id").alias("reason")
     )
-    return decided.unionByName(missing).select(
-        "file_name",
-        "order_id",
-        F.when(F.col("reason").isNull(), "clean").otherwise("quarantined").alias("status"),
-        "reason",
+    return decided.unionByName(missing).withColumn(
+        "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
 
 
+def quarantine_decisions(feed: DataFrame, service_index: ZoneIndex) -> DataFrame:
+    """One row per distinct landing file: file_name, order_id, status, reason."""
+    return route_landed_files(feed, service_index).select("file_name", "order_id", "status", "reason")
+
+
 def zone_label_audit(zones: DataFrame) -> DataFrame:
     """One row per (district, name) pair of the zone table, NULL counting as a value."""
     pairs = zones.groupBy(

@@ -1,8 +1,8 @@
 SELECT order_id,
        CAST(count(*) AS BIGINT) AS copies,
        CAST(count(DISTINCT v) AS BIGINT) AS versions,
-       min(arrived_at) AS first_arrival,
-       max(arrived_at) AS last_arrival,
+       min(arrived_at) AT TIME ZONE 'UTC' AS first_arrival,
+       max(arrived_at) AT TIME ZONE 'UTC' AS last_arrival,
        CAST(min(quantity_products) AS INTEGER) AS quantity_min,
        CAST(max(quantity_products) AS INTEGER) AS quantity_max
 FROM (

@@ -203,16 +203,21 @@ def _on_edge(px: str, py: str) -> str:
 
 @dataclass
 class ZoneIndex:
-    """Grid index over zones: cell -> candidate zones sorted by key."""
+    """Grid index over zones: cell -> candidate zones sorted by key.
+
+    ``broadcast_limit`` is the largest size, in edge entries, joined by
+    broadcast; a larger index is joined by shuffling both sides on the cell.
+    """
 
     cells: DataFrame
     side: float
     edge_entries: int
     cell_count: int
+    broadcast_limit: int = BROADCAST_EDGE_LIMIT
 
     @property
     def broadcastable(self) -> bool:
-        return self.edge_entries <= BROADCAST_EDGE_LIMIT
+        return self.edge_entries <= self.broadcast_limit
 
 
 def build_index(

@@ -108,3 +108,14 @@ def test_dense_rank_ties(spark):
     cents = spark.createDataFrame([], "key BIGINT, centroid_lon DOUBLE, centroid_lat DOUBLE")
     got = sorted((r["neighborhood"], r["ranking"]) for r in reports.zone_demand_ranking(zoned, zones, cents).collect())
     assert got == [("a", 1), ("b", 1), ("c", 2)]
+
+
+def test_hot_null_id_group_collapses_to_one_row(spark):
+    """A third of the rows share one (NULL) id; the kept row is still the earliest copy."""
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(None, i, t0 + dt.timedelta(seconds=1000 - i), f"n{i:04d}") for i in range(1000)]
+    rows += [(f"id{i}", i, t0, f"f{i:04d}") for i in range(2000)]
+    feed = spark.createDataFrame(rows, "order_id STRING, quantity_products INT, arrived_at TIMESTAMP, file_name STRING")
+    kept = kept_orders(feed.repartition(8), ["order_id", "quantity_products"])
+    assert kept.count() == 2001
+    assert kept.where("order_id IS NULL").first()["quantity_products"] == 999

@@ -226,3 +226,23 @@ def test_zone_demand_density_adds_up(spark, data_root):
         "order_id STRING, quantity_products INT, objectid BIGINT, event_time TIMESTAMP")
     r = zone_demand_density(orders, z, c).first()
     assert r["area_km2"] == pytest.approx((111.195 / 64) ** 2, rel=1e-3)
+
+
+def test_shuffled_index_join_equals_broadcast(spark, data_root):
+    """Beyond the broadcast limit the index is joined by a shuffle on the cell, with the same zones."""
+    import dataclasses
+
+    tables_dir = f"{data_root}/sf0.001"
+    idx = jobs.zones_index(spark, tables_dir)
+    shuffled = dataclasses.replace(idx, broadcast_limit=0)
+    assert idx.broadcastable and not shuffled.broadcastable
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    a = sorted((r[0], r[4] or -1) for r in areas.locate_order_points(feed, idx).collect())
+    # Keep adaptive execution from turning the shuffle join back into a broadcast.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = sorted((r[0], r[4] or -1) for r in areas.locate_order_points(feed, shuffled).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert a == b

@@ -119,3 +119,25 @@ def test_hot_null_id_group_collapses_to_one_row(spark):
     kept = kept_orders(feed.repartition(8), ["order_id", "quantity_products"])
     assert kept.count() == 2001
     assert kept.where("order_id IS NULL").first()["quantity_products"] == 999
+
+
+def test_last_location_matches_pandas(spark, data_root):
+    import pandas as pd
+
+    from geodemand.plans import jobs
+
+    tables_dir = f"{data_root}/odd"
+    got = {r["employee_id"]: r for r in jobs.employee_last_location(spark, tables_dir).collect()}
+    enriched = jobs.enriched_orders(spark, tables_dir).toPandas()
+    enriched["t"] = pd.to_datetime(
+        enriched["event_date"].where(enriched["event_year"].notna()), format="%d/%m/%Y %H:%M:%S")
+    enriched["has_t"] = enriched["t"].notna()
+    enriched["oid"] = enriched["order_id"].fillna("")
+    enriched["emp"] = enriched["employee_id"].fillna("\0null")
+    latest = enriched.sort_values(["has_t", "t", "oid"], ascending=False).groupby("emp").head(1)
+    assert len(latest) == len(got)
+    for _, row in latest.iterrows():
+        g = got[None if row["emp"] == "\0null" else row["emp"]]
+        assert g["district"] == row["district"] and g["neighborhood"] == row["neighborhood"]
+        expected_t = None if pd.isna(row["t"]) else row["t"].to_pydatetime()
+        assert g["last_location"] == expected_t

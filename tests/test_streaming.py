@@ -117,3 +117,30 @@ def test_bounded_dedup_keeps_each_id_once_within_window(spark, tables_dir):
     assert got.select("order_id").distinct().count() <= got.count() <= feed.count()
     assert got.where(F.col("order_id").isNotNull()).select("order_id").distinct().count() == \
         feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
+
+
+def test_raw_json_landing_folder_ingests_once(spark):
+    """Landing files as a folder of JSON files; a second run with one more file adds only its new id."""
+    import os
+
+    from geodemand.streaming.sources import stream_landing_json
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing_dir = f"{work}/landing"
+    os.makedirs(landing_dir)
+    # Order lines made up for the test.
+    with open(f"{landing_dir}/a.json", "w") as f:
+        f.write('{"order_id": "o1", "quantity_products": 5, "date": "01/06/2025 10:00:00"}\n')
+    with open(f"{landing_dir}/b.json", "w") as f:
+        f.write('{"order_id": "o2", "quantity_products": 7}\n{"order_id": "o1", "quantity_products": 9}\n\n')
+    raw = BatchTable(spark, f"{work}/raw")
+    ckpt = f"{work}/ckpt"
+    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw, ckpt)
+    first = {r["order_id"]: r["quantity_products"] for r in raw.read().collect()}
+    assert set(first) == {"o1", "o2"}
+    with open(f"{landing_dir}/c.json", "w") as f:
+        f.write('{"order_id": "o3", "quantity_products": 1}\n{"order_id": "o2", "quantity_products": 8}\n')
+    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw, ckpt)
+    second = {r["order_id"]: r["quantity_products"] for r in raw.read().collect()}
+    assert second == {**first, "o3": 1}
+    assert raw.read().count() == 3

@@ -27,6 +27,7 @@ day the tables equal a full recompute.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,17 @@ class DailyMerge:
     def pending(self, feed: DataFrame) -> tuple[DataFrame, list[str]]:
         """Order-log rows of days not yet merged, labelled with their merge day."""
         done = self.merged_days()
-        rows = feed.withColumn(DAY, merge_day(self.cutoff))
+        rows = feed
+        last = last_day(done)
+        if last is not None:
+            # A bound on arrived_at itself reaches the Parquet scan, so an order
+            # log kept roughly in arrival order skips the row groups of merged days.
+            if last == INITIAL:
+                start = self.cutoff
+            else:
+                start = (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
+            rows = rows.where(F.col("arrived_at") >= F.to_timestamp(F.lit(start)))
+        rows = rows.withColumn(DAY, merge_day(self.cutoff))
         if done:
             rows = rows.where(~day_text().isin(done))
         days = sorted(r[DAY] for r in rows.select(DAY).distinct().collect())

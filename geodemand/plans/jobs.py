@@ -81,9 +81,20 @@ def enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the enriched-orders table; a rerun over the same input adds no rows."""
+    """Write the enriched-orders table; a rerun over the same input adds no rows.
+
+    Ids already in the table are dropped before the zone join, so a rerun
+    enriches only orders it has not written yet.
+    """
+    _start(spark)
     store = store_for(spark, tables_dir)
-    return store.append_new(enriched_orders(spark, tables_dir), "silver_orders_batch", "order_id")
+    kept = kept_orders(_feed(spark, tables_dir))
+    if store.exists("silver_orders_batch"):
+        present = store.read("silver_orders_batch").select("order_id").distinct()
+        kept = kept.join(present, kept["order_id"].eqNullSafe(present["order_id"]), "left_anti")
+    rows = enrich(kept, zones_index(spark, tables_dir)).select(*ENRICHED_COLUMNS)
+    rows.write.mode("append").parquet(store.path("silver_orders_batch"))
+    return store.read("silver_orders_batch")
 
 
 def locate_order_points(spark: SparkSession, tables_dir: str) -> DataFrame:

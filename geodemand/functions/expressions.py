@@ -68,8 +68,3 @@ def ratio_half_up(num: str | Column, den: str | Column, scale: int) -> Column:
     d = col_(den).cast("decimal(20,0)")
     q = F.when(d != 0, n / d)
     return F.round(q, scale).cast("double")
-
-
-def is_nan_or_null(c: str | Column) -> Column:
-    c = col_(c)
-    return c.isNull() | F.isnan(c)

@@ -13,18 +13,6 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.expressions import DIGITS_PATTERN, id_value
 
-CUSTOMER_COLUMNS = [
-    "customer_id", "name", "phone", "email", "address", "first_purchase", "last_purchase",
-    "total_orders", "total_products", "min_quantity_sold", "max_quantity_sold", "load_date",
-    "days_as_customer",
-]
-EMPLOYEE_COLUMNS = [
-    "employee_id", "name", "phone", "email", "address", "comission", "first_sale", "last_sale",
-    "total_orders", "total_products", "min_quantity_sold", "max_quantity_sold", "load_date",
-    "days_since_first_sale",
-]
-
-
 def order_stats(timed: DataFrame, id_column: str) -> DataFrame:
     """Per named master id: first/last time, order count, unit sum/min/max."""
     return (

@@ -82,12 +82,3 @@ class Store:
             qualified
         )
         return self.spark.table(qualified)
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small result table built from values a job computed (for one-row reports)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def no_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

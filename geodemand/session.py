@@ -8,9 +8,6 @@ lives under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "geodemand"
@@ -44,17 +41,3 @@ def work_root(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/" + WORK_SUBDIR
-
-
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/{label}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local folder."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

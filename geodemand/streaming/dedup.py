@@ -4,13 +4,13 @@ Streaming ``dropDuplicates`` keeps whichever copy of an id it meets first in a
 micro-batch, which is arbitrary when two copies land together. Here the
 stateful operator is instead an aggregation keyed by ``order_id`` that keeps
 the ``min`` of a struct led by the copy's position (arrival time, file name,
-line), so the earliest copy wins whatever the order inside a batch. (Unlike
+line), so the earliest copy wins whatever the order inside a batch. Unlike
 ``min_by``, a ``min`` of one struct stores the position once per id, which
-keeps the permanent state small.) Each key
-also records the first and last micro-batch timestamps that touched it; in
-the ``foreachBatch`` sink, an id is new exactly when both are the current
-batch's. The state lives in the checkpoint's state store (use the RocksDB
-provider for large key counts) and survives restarts.
+keeps the permanent state small. Each key also records the first and last
+micro-batch timestamps that touched it; in the ``foreachBatch`` sink, an id
+is new exactly when both are the current batch's. The state lives in the
+checkpoint's state store (use the RocksDB provider for large key counts) and
+survives restarts.
 
 Sinks write each micro-batch's rows to their own ``batch_id=N`` folder with
 overwrite, so a micro-batch replayed after a failure replaces its own output

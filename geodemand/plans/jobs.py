@@ -203,8 +203,10 @@ def daily_inconsistencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     kept = kept_orders(_feed(spark, tables_dir), ["order_id", "employee_id", "quantity_products"])
-    result = reports.employee_performance(kept, src.read_employees(spark, tables_dir))
+    totals = reports.employee_totals(kept).cache()
+    result = reports.employee_performance(kept, src.read_employees(spark, tables_dir), totals=totals)
     written = store_for(spark, tables_dir).overwrite(result, "gold_performance_employees")
+    totals.unpersist()
     return written.orderBy(
         F.col("performance_quartile").asc(),
         F.col("total_products").desc_nulls_last(),
@@ -578,8 +580,10 @@ def scheduled_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     centroids = areas.zone_centroids(zones).withColumnRenamed("objectid", "key")
     step("zone_demand_ranking", store.overwrite(
         reports.zone_demand_ranking(orders, zones, centroids), "gold_location_customers"))
+    totals = reports.employee_totals(orders).cache()
     step("employee_performance", store.overwrite(
-        reports.employee_performance(orders, employees), "gold_performance_employees"))
+        reports.employee_performance(orders, employees, totals=totals), "gold_performance_employees"))
+    totals.unpersist()
     step("employee_last_location", store.overwrite(
         reports.employee_last_location(orders, employees), "gold_location_employees"))
     step("daily_operations", store.overwrite(

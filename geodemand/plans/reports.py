@@ -134,12 +134,16 @@ def employee_performance(
     employees: DataFrame,
     unit_price: float = UNIT_PRICE,
     rank_error: float | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Units per employee id, quartile band (1 is best) and commission owed.
 
-    Cut-offs are exact by default; pass ``rank_error`` for the sketch.
+    Cut-offs are exact by default; pass ``rank_error`` for the sketch. The
+    totals are read once for the cut-offs and once for the rows; pass them
+    cached (``employee_totals(kept).cache()``) to compute them only once.
     """
-    totals = employee_totals(kept).cache()
+    if totals is None:
+        totals = employee_totals(kept)
     probs = [0.25, 0.5, 0.75]
     if rank_error is None:
         cuts = exact_percentiles(totals, "total_products", probs)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from geodemand.operators import dedup
 from geodemand.operators.spatial import locate_points
 from geodemand.plans import areas, jobs
 from geodemand.plans.enrich import with_zone, zone_index
@@ -246,3 +247,47 @@ def test_shuffled_index_join_equals_broadcast(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert a == b
+
+
+def test_service_area_matches_brute_force(spark, data_root):
+    """Inside the union: strictly inside a piece, or on edges of two pieces but off the outer boundary."""
+    tables_dir = f"{data_root}/odd"
+    pieces = [decode(bytes(r["geometry"]))
+              for r in spark.read.parquet(f"{tables_dir}/city_outline.parquet").collect()]
+    got = {r["order_id"] for r in jobs.orders_within_service_area(spark, tables_dir).collect()}
+    kept = dedup.kept_orders(spark.read.parquet(f"{tables_dir}/order_feed.parquet"),
+                            ["order_id", "latitude", "longitude"]).collect()
+    px = np.array([r["longitude"] if r["longitude"] is not None else np.nan for r in kept], dtype=float)
+    py = np.array([r["latitude"] if r["latitude"] is not None else np.nan for r in kept], dtype=float)
+    valid = np.isfinite(px) & np.isfinite(py)
+
+    def segments(polys):
+        for rings in polys:
+            for ring in rings:
+                pts = ring if ring[0] == ring[-1] else ring + [ring[0]]
+                yield from zip(pts[:-1], pts[1:])
+
+    counts = {}
+    for polys in pieces:
+        for a, b in segments(polys):
+            key = (min(a, b), max(a, b))
+            counts[key] = counts.get(key, 0) + 1
+    strict = np.zeros(len(px), dtype=bool)
+    touching = np.zeros(len(px), dtype=int)
+    outer = np.zeros(len(px), dtype=bool)
+    for polys in pieces:
+        odd = np.zeros(len(px), dtype=bool)
+        on = np.zeros(len(px), dtype=bool)
+        for (x1, y1), (x2, y2) in segments(polys):
+            cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+            hit = (cross == 0) & (np.minimum(x1, x2) <= px) & (px <= np.maximum(x1, x2)) \
+                & (np.minimum(y1, y2) <= py) & (py <= np.maximum(y1, y2))
+            on |= hit
+            if counts[(min((x1, y1), (x2, y2)), max((x1, y1), (x2, y2)))] % 2 == 1:
+                outer |= hit
+            odd ^= ((y1 > py) != (y2 > py)) & ((cross > 0) == (y2 > y1))
+        strict |= odd & ~on
+        touching += on
+    inside = valid & (strict | ((touching >= 2) & ~outer))
+    expected = {r["order_id"] for r, ok in zip(kept, inside) if ok}
+    assert got == expected

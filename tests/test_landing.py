@@ -56,3 +56,53 @@ def test_first_record_and_reconciliation(spark):
         2, 6, 1, 1, 2, 1, 1)
     added = landing.new_log_rows(recs, log).collect()
     assert [(x["order_id"], x["file_name"]) for x in added] == [("a", "f1")]
+
+
+def test_quarantine_matches_pandas_rules(spark, data_root):
+    import re
+
+    import pandas as pd
+
+    from geodemand.plans import jobs
+
+    tables_dir = f"{data_root}/odd"
+    got = {r["file_name"]: (r["status"], r["reason"])
+           for r in jobs.quarantine_bad_orders(spark, tables_dir).collect()}
+    in_area = {r["order_id"] for r in jobs.orders_within_service_area(spark, tables_dir).collect()}
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet").toPandas()
+    files = feed.drop_duplicates("file_name")
+    ranked = files[files["order_id"].notna()].sort_values(["arrived_at", "file_name"])
+    earliest = set(ranked.drop_duplicates("order_id")["file_name"])
+    shape = re.compile(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    digits = re.compile(r"^[0-9]+$")
+
+    def good_date(v):
+        if not isinstance(v, str) or not shape.match(v):
+            return False
+        try:
+            dt.datetime.strptime(v, "%d/%m/%Y %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+
+    def reason(r):
+        if r["order_id"] is None or (isinstance(r["order_id"], float) and math.isnan(r["order_id"])):
+            return "missing_order_id"
+        if r["file_name"] not in earliest:
+            return "duplicate_order"
+        if not good_date(r["date"]):
+            return "bad_date"
+        if pd.isna(r["quantity_products"]) or r["quantity_products"] < 1:
+            return "bad_quantity"
+        ids = [r["customer_id"], r["employee_id"]]
+        if any(not isinstance(i, str) or not digits.match(i) for i in ids):
+            return "bad_id"
+        if pd.isna(r["latitude"]) or pd.isna(r["longitude"]):
+            return "no_point"
+        if r["order_id"] not in in_area:
+            return "outside_city"
+        return None
+
+    expected = {r["file_name"]: (("clean", None) if reason(r) is None else ("quarantined", reason(r)))
+                for _, r in files.iterrows()}
+    assert got == expected

@@ -7,9 +7,9 @@ sets that agree in a whole band of registers become candidates. The registers
 of a pair and the known sizes then give its most likely similarity, and what
 could still be a match is compared element by element.
 
-A bucket of n candidates is never turned into its n * n / 2 pairs. First all of
-it is compared with its smallest id. What that joins counts as one; only rows
-that still stand in different groups meet again.
+A bucket of n candidates is never turned into its n * n / 2 pairs: all of it is
+compared with one member. What that leaves apart is parted by ``link_apart``
+into smaller buckets until nothing linked can stand in two groups.
 """
 
 from __future__ import annotations
@@ -131,6 +131,18 @@ def could_match(how: Matching):
     return judge
 
 
+def full_sets(ids: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
+    """``id`` and ``shingles`` of the wanted texts only, made anew from ``docs``."""
+
+    def of(texts: list[bytes | None]) -> dict[str, object]:
+        elements, at = shingle_sets(texts, how.shingle)
+        return {"shingles": np.split(elements.view(np.int64), at[1:-1])}
+
+    wanted = small(stored(ids.distinct()))
+    needed = with_columns(docs.join(wanted, "id"), "text", "shingles array<long>", of, keep_text=False)
+    return stored(needed.dropDuplicates(["id"]))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, how: Matching) -> DataFrame:
     """The pairs (a, b) of ids whose full sets are similar enough.
 
@@ -144,14 +156,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, how: Matching)
     likely = stored(
         pairs.join(one, "a").join(two, "b").where(could_match(how)("r_a", "r_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
     )
-    ids = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-
-    def of(texts: list[bytes | None]) -> dict[str, object]:
-        elements, at = shingle_sets(texts, how.shingle)
-        return {"shingles": np.split(elements.view(np.int64), at[1:-1])}
-
-    needed = with_columns(docs.join(small(ids), "id"), "text", "shingles array<long>", of, keep_text=False)
-    full = stored(needed.dropDuplicates(["id"]))
+    full = full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, how)
     shared = F.size(F.array_intersect("s_a", "s_b"))
     return (
         likely.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
@@ -161,6 +166,81 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, how: Matching)
     )
 
 
+def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``bucket`` and ``id`` of the buckets whose members stand in more than one group."""
+    grouped = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
+    return stored(grouped.join(mixed.select("bucket"), "bucket").select("bucket", "id"))
+
+
+def link_apart(members: DataFrame, groups: DataFrame, docs: DataFrame, how: Matching, steps: int = 1) -> DataFrame:
+    """``groups`` (id, component), joined wherever two members of a bucket are linked.
+
+    All members of a bucket are compared with its smallest id L, most often the
+    text that the others were copied from. Let x be one that is not linked with
+    L. Then x can be linked with a y only if they share elements outside L, or
+    if y is smaller than L by enough to make up for what x lacks. So x is
+    compared with such smaller members, and filed under its first elements
+    outside L; members that meet there form the next buckets. Edited copies of
+    one text rarely share an edit, so a large group of them costs a comparison
+    for each copy instead of one for each pair. Whatever still meets after
+    ``steps`` steps is compared pair by pair.
+    """
+    members = mixed_buckets(members, groups)
+    if members.isEmpty():
+        return groups
+    sets = full_sets(members.select("id"), docs, how).withColumn("n", F.size("shingles"))
+    one, two = (
+        sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab"
+    )
+    as_links = lambda g: g.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    # In whole numbers: a and b are linked if (100 + percent) * shared >= percent * (n_a + n_b).
+    weight, part = F.lit(100 + how.percent), F.lit(how.percent)
+    linked = weight * F.size(F.array_intersect("s_a", "s_b")) >= part * (F.col("n_a") + F.col("n_b"))
+    for _ in range(steps):
+        sized = members.join(sets.select("id", "n"), "id")
+        first = sized.groupBy("bucket").agg(F.min("id").alias("b"), F.min("n").alias("least_n"))
+        pairs = sized.join(first, "bucket").where("id != b").groupBy(F.col("id").alias("a"), "b").agg(F.min("least_n").alias("least_n"))
+        shared = F.col("n_a") - F.size("outside")
+        lacking = F.ceil((part * (F.col("n_a") + F.col("least_n")) - weight * shared) / weight)
+        filed = F.greatest(F.size("outside") - F.greatest(lacking, F.lit(1)) + 1, F.lit(0)).cast("int")
+        compared = stored(
+            pairs.join(one, "a")
+            .join(two, "b")
+            .withColumn("outside", F.array_sort(F.array_except("s_a", "s_b")))
+            .select(
+                "a",
+                "b",
+                linked.alias("linked"),
+                F.slice("outside", 1, filed).alias("filed"),
+                F.floor(weight * shared / part - F.col("n_a")).alias("most_n"),
+                "least_n",
+            )
+        )
+        smaller = (
+            compared.where("NOT linked AND most_n >= least_n")
+            .groupBy(F.col("a").alias("id"))
+            .agg(F.max("most_n").alias("most_n"))
+            .join(members, "id")
+            .select("bucket", F.col("id").alias("a"), "most_n")
+            .join(sized.select("bucket", F.col("id").alias("b"), "n"), "bucket")
+            .where("n <= most_n AND a != b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
+        )
+        links = compared.where("linked").select("a", "b").union(smaller.join(one, "a").join(two, "b").where(linked).select("a", "b"))
+        groups = connected_components(as_links(groups).union(links))
+        filed = compared.select(F.col("a").alias("id"), "b", F.explode("filed").alias("element"))
+        members = mixed_buckets(filed.select(F.xxhash64("b", "element").alias("bucket"), "id"), groups)
+        if members.isEmpty():
+            return groups
+    grouped = members.join(groups, "id", "left").select("bucket", F.col("id").alias("a"), F.coalesce("component", "id").alias("g"))
+    other = grouped.select("bucket", F.col("a").alias("b"), F.col("g").alias("h"))
+    rest = stored(grouped.join(other, "bucket").where("a > b AND g != h").select("a", "b").distinct())
+    links = rest.join(one, "a").join(two, "b").where(linked).select("a", "b")
+    return connected_components(as_links(groups).union(links))
+
+
 def group_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", how: Matching = Matching()) -> DataFrame:
     """Group texts that are linked, directly or through others.
 
@@ -188,22 +268,7 @@ def group_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text
     members = stored(members.join(buckets, "band").select("band", "id", "least"))
     stars = members.where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
     links = stored(confirmed(stars, sets, rows, how))
-    groups = connected_components(links)
-    # Rows of one bucket that the first comparison left in different groups.
-    grouped = members.join(groups, "id", "left").select(
-        "band", "id", "least", F.coalesce("component", "id").alias("group")
-    )
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("band")
-    apart = stored(grouped.join(mixed, "band"))
-    other = apart.select("band", F.col("id").alias("b"), F.col("group").alias("other"), F.col("least").alias("_least"))
-    again = (
-        apart.join(other, "band")
-        .where((F.col("id") > F.col("b")) & (F.col("group") != F.col("other")) & (F.col("b") != F.col("least")))
-        .select(F.col("id").alias("a"), "b")
-        .distinct()
-    )
-    more = confirmed(again, sets, rows, how)
-    groups = connected_components(links.union(more))
+    groups = link_apart(members.select(F.col("band").alias("bucket"), "id"), connected_components(links), rows, how)
     of_set = sets.join(groups, "id", "left").select(
         F.col("set_a").alias("a"), F.col("set_b").alias("b"), F.coalesce("component", "id").alias("component_id")
     )

@@ -7,7 +7,18 @@ import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from geodemand.llm import contamination, licences, packing, pages, quality_classifier, quality_rules, sharding, tokens
+from geodemand.llm import (
+    contamination,
+    licences,
+    near_duplicates,
+    packing,
+    pages,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    tokens,
+)
 from geodemand.session import work_root
 from geodemand.sources.tables import read_table
 
@@ -16,6 +27,12 @@ SHARDS = 16
 LEAST_QUALITY = 0.3
 
 
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the long passages that an earlier one has."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, digest=True)
+
+
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Training shard of each document: new shards take rows, old shards never swap them."""
     shard = sharding.rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS)
@@ -98,6 +115,11 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def group_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are near copies of each other, and the one of each group to keep."""
+    return near_duplicates.group_near_duplicates(read_table(spark, tables, "documents"))
+
+
 def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every web page, without menus, adverts and markup."""
     return pages.extract_text(read_table(spark, tables, "pages")).select("page_id", "url", "text", "n_chars")

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from geodemand.llm.lineage import stored
 from geodemand.llm.sharding import with_slots
 
 SIZES = (512, 1024, 2048, 4096, 8192)
@@ -101,6 +102,7 @@ def pack_sequences(rows: DataFrame, length: str, sizes: Sequence[int] = SIZES) -
         "piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(size / largest) - 1, F.lit(0)).cast("int")))
     ).withColumn("piece_start", F.col("piece") * F.lit(largest).cast("long"))
     pieces = pieces.withColumn("piece_length", F.least(size - F.col("piece_start"), F.lit(largest)).cast("int"))
+    pieces = stored(pieces)  # read three times below; lengths are costly to count again
     counts = {r[0]: r[1] for r in pieces.where("piece_length > 0").groupBy("piece_length").count().collect()}
     plan = Plan(counts, sizes)
     table = np.array(sorted(plan.runs), np.int64).reshape(-1, 5)

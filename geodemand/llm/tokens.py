@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +26,64 @@ BLOCK = 4096
 CHUNK_TOKENS = 1 << 18
 #: Text bytes that one file part should hold.
 PART_BYTES = 32 << 20
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 300_000
 
 
 class WordIds(dict):
-    """Ids of a word, from the tokenizer the first time and from memory after that."""
+    """Ids of words, as bytes: from the tokenizer the first time, then from memory.
 
-    def __init__(self, tokenizer):
-        self.encode = tokenizer.encode
+    New words are encoded many at a time. Those of letters, with or without
+    signs after them, go in as one text, which is much faster than one by one;
+    the tokens that end a piece tell where each word's ids end.
+    """
 
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        if len(self) >= _CACHED_WORDS:
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        ends = [i for token, i in tokenizer.get_vocab(False).items() if token.endswith("</w>")]
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends[ends] = True
+
+    def learn(self, words: set[bytes]) -> None:
+        single, plain, pieces = [], [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            letters = text.rstrip(".,;:!?*#$%&|")
+            if letters.isalpha() and len(letters.lower()) == len(letters):
+                plain.append((word, text))
+                pieces.append(1 + (letters != text))
+            else:
+                single.append((word, text))
+        if plain:
+            found = self.tokenizer.encode_batch_fast([" ".join(t for _, t in plain)], add_special_tokens=False)[0].ids
+            ids = np.array(found, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == sum(pieces) and ends[-1] == len(ids):
+                cuts = [0, *(4 * ends[np.cumsum(pieces) - 1]).tolist()]
+                raw = ids.tobytes()
+                self.update({w: raw[i:j] for (w, _), i, j in zip(plain, cuts[:-1], cuts[1:], strict=True)})
+            else:
+                single += plain
+        encoded = self.tokenizer.encode_batch_fast([t for _, t in single], add_special_tokens=False)
+        self.update({w: np.array(e.ids, "<u4").tobytes() for (w, _), e in zip(single, encoded, strict=True)})
+
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        words = [(t or b"").split() for t in texts]
+        new = set().union(*words)
+        missing = {w for w in new if w not in self}
+        if len(self) + len(missing) > _CACHED_WORDS:
             self.clear()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+            missing = new
+        if missing:
+            self.learn(missing)
+        return [np.frombuffer(b"".join(map(self.__getitem__, w)), "<u4") for w in words]
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def text_encoder(spark: SparkSession, vocabulary: str) -> Callable[[bytes | None], np.ndarray]:
-    """A function from a text to its ids, for use in tasks.
+def text_encoder(spark: SparkSession, vocabulary: str) -> Callable[[list[bytes | None]], list[np.ndarray]]:
+    """A function from texts to their ids, for use in tasks.
 
     ``vocabulary`` is a tokenizers file on the driver; its content travels to
     the tasks. The tokenizer must never join characters across white space, so
@@ -68,11 +101,10 @@ def text_encoder(spark: SparkSession, vocabulary: str) -> Callable[[bytes | None
     shared = spark.sparkContext.broadcast(definition)
     made: list[WordIds] = []
 
-    def encode(text: bytes | None) -> np.ndarray:
+    def encode(texts: list[bytes | None]) -> list[np.ndarray]:
         if not made:
             made.append(WordIds(Tokenizer.from_str(shared.value)))
-        words = (text or b"").split()
-        return np.fromiter(chain.from_iterable(map(made[0].__getitem__, words)), np.uint32)
+        return made[0].encode(texts)
 
     return encode
 
@@ -95,7 +127,7 @@ def with_token_ids(docs: DataFrame, text: str, vocabulary: str, end_id: int | No
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def of(texts: list[bytes | None]) -> dict[str, object]:
-        ids = [np.append(encode(t), end) for t in texts]
+        ids = [np.append(x, end) for x in encode(texts)]
         return {"n_tokens": [len(x) for x in ids], "planes": [b"".join(to_planes(x)) for x in ids]}
 
     return with_columns(docs, text, "n_tokens long, planes binary", of, keep_text=False)
@@ -105,7 +137,7 @@ def count_tokens(docs: DataFrame, text: str, vocabulary: str, end_id: bool = Tru
     """``docs`` with ``n_tokens``, the number of ids of each text and its end."""
     encode = text_encoder(docs.sparkSession, vocabulary)
     return with_columns(
-        docs, text, "n_tokens long", lambda texts: {"n_tokens": [len(encode(t)) + end_id for t in texts]}, keep_text
+        docs, text, "n_tokens long", lambda texts: {"n_tokens": [len(x) + end_id for x in encode(texts)]}, keep_text
     )
 
 

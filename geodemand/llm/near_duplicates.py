@@ -167,17 +167,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, how: Matching)
 
 
 def mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``bucket`` and ``id`` of the buckets whose members stand in more than one group."""
+    """``bucket``, ``id`` and ``group`` in the buckets whose members stand in more than one group."""
     grouped = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
-    return stored(grouped.join(mixed.select("bucket"), "bucket").select("bucket", "id"))
+    return stored(grouped.join(mixed.select("bucket"), "bucket").select("bucket", "id", "group"))
 
 
 def link_apart(members: DataFrame, groups: DataFrame, docs: DataFrame, how: Matching, steps: int = 1) -> DataFrame:
     """``groups`` (id, component), joined wherever two members of a bucket are linked.
 
-    All members of a bucket are compared with its smallest id L, most often the
-    text that the others were copied from. Let x be one that is not linked with
+    All members of a bucket are compared with one text L: the smallest id of
+    their groups, most often what the others were copied from. Let x be one that is not linked with
     L. Then x can be linked with a y only if they share elements outside L, or
     if y is smaller than L by enough to make up for what x lacks. So x is
     compared with such smaller members, and filed under its first elements
@@ -189,7 +189,7 @@ def link_apart(members: DataFrame, groups: DataFrame, docs: DataFrame, how: Matc
     members = mixed_buckets(members, groups)
     if members.isEmpty():
         return groups
-    sets = full_sets(members.select("id"), docs, how).withColumn("n", F.size("shingles"))
+    sets = full_sets(members.select(F.explode(F.array("id", "group")).alias("id")), docs, how).withColumn("n", F.size("shingles"))
     one, two = (
         sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab"
     )
@@ -199,7 +199,7 @@ def link_apart(members: DataFrame, groups: DataFrame, docs: DataFrame, how: Matc
     linked = weight * F.size(F.array_intersect("s_a", "s_b")) >= part * (F.col("n_a") + F.col("n_b"))
     for _ in range(steps):
         sized = members.join(sets.select("id", "n"), "id")
-        first = sized.groupBy("bucket").agg(F.min("id").alias("b"), F.min("n").alias("least_n"))
+        first = sized.groupBy("bucket").agg(F.min("group").alias("b"), F.min("n").alias("least_n"))
         pairs = sized.join(first, "bucket").where("id != b").groupBy(F.col("id").alias("a"), "b").agg(F.min("least_n").alias("least_n"))
         shared = F.col("n_a") - F.size("outside")
         lacking = F.ceil((part * (F.col("n_a") + F.col("least_n")) - weight * shared) / weight)
@@ -234,7 +234,7 @@ def link_apart(members: DataFrame, groups: DataFrame, docs: DataFrame, how: Matc
         members = mixed_buckets(filed.select(F.xxhash64("b", "element").alias("bucket"), "id"), groups)
         if members.isEmpty():
             return groups
-    grouped = members.join(groups, "id", "left").select("bucket", F.col("id").alias("a"), F.coalesce("component", "id").alias("g"))
+    grouped = members.select("bucket", F.col("id").alias("a"), F.col("group").alias("g"))
     other = grouped.select("bucket", F.col("a").alias("b"), F.col("g").alias("h"))
     rest = stored(grouped.join(other, "bucket").where("a > b AND g != h").select("a", "b").distinct())
     links = rest.join(one, "a").join(two, "b").where(linked).select("a", "b")

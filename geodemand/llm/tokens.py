@@ -69,13 +69,14 @@ class WordIds(dict):
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         words = [(t or b"").split() for t in texts]
         new = set().union(*words)
-        missing = {w for w in new if w not in self}
-        if len(self) + len(missing) > _CACHED_WORDS:
-            self.clear()
-            missing = new
+        missing = new.difference(self)
         if missing:
             self.learn(missing)
-        return [np.frombuffer(b"".join(map(self.__getitem__, w)), "<u4") for w in words]
+        ids = [np.frombuffer(b"".join(map(self.__getitem__, w)), "<u4") for w in words]
+        if len(self) > _CACHED_WORDS:  # what came first is frequent; the rest is mostly seen once
+            for word in missing:
+                del self[word]
+        return ids
 
 
 def default_vocabulary() -> str:

@@ -67,11 +67,13 @@ def features(texts: list[bytes | None], buckets: int) -> tuple[np.ndarray, np.nd
 
 def fit_weights(texts: list[bytes | None], labels: np.ndarray, t: Training) -> np.ndarray:
     """Weights after ``t.epochs`` passes; the last one is the intercept."""
-    grams, at = features(texts, t.buckets)
     rows = []
-    for a, b in zip(at[:-1], at[1:], strict=True):
-        which, counts = np.unique(grams[a:b], return_counts=True)
-        rows.append((np.append(which, t.buckets), np.append(np.sqrt(counts / max(1, b - a)), 1.0)))
+    for some in range(0, len(texts), 64):  # a few texts at a time, for memory
+        grams, at = features(texts[some : some + 64], t.buckets)
+        for a, b in zip(at[:-1], at[1:], strict=True):
+            which, counts = np.unique(grams[a:b], return_counts=True)
+            values = np.append(np.sqrt(counts / max(1, b - a)), 1.0)
+            rows.append((np.append(which, t.buckets).astype(np.int32), values.astype(np.float32)))
     z, n = np.zeros(t.buckets + 1), np.zeros(t.buckets + 1)
 
     def weights(i: np.ndarray | slice) -> np.ndarray:

@@ -138,7 +138,9 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int =
     around them. The least probability is the highest that any family gets on
     the held-back half of the ordinary paragraphs, and 0.5 at least.
     """
-    chosen = docs.orderBy(F.xxhash64(id), id).limit(sample).select(F.col(text).cast("binary")).collect()
+    ids = docs.select(F.col(id).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample)
+    rows = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).join(F.broadcast(ids), "id")
+    chosen = rows.orderBy("id", "text").select("text").limit(sample).collect()
     plain = [p for (t,) in chosen for p in (t or b"").split(b"\n") if p.strip() and b"licen" not in p.lower()]
     families = [UNKNOWN, *NOTICES]
     known = [(families.index(f), n.encode()) for f, notices in NOTICES.items() for n in notices]

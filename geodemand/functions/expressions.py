@@ -28,7 +28,7 @@ UNRESOLVED_DISTRICTS = [NULL_LABEL, UNKNOWN_DISTRICT]
 # Neighborhood values that mark an order as not located.
 UNLOCATED_NEIGHBORHOODS = [NULL_LABEL, UNKNOWN_NEIGHBORHOOD]
 
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"  # "$" would also accept a final newline
 
 
 def col_(c: str | Column) -> Column:

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from geodemand.functions.expressions import parse_event_time, ratio_half_up
 from geodemand.operators.dedup import kept_orders
 from geodemand.plans.store import Store
+from geodemand.sources.tables import read_if_written
 
 INITIAL = "initial"
 DAY = "merge_day"
@@ -77,10 +78,7 @@ class DailyMerge:
         return self.store.path(f"{self.name}/{part}")
 
     def _read(self, part: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(part))
-        except Exception:
-            return None
+        return read_if_written(self.spark, self.path(part))
 
     def merged_days(self) -> list[str]:
         marks = self._read("merged")

@@ -173,12 +173,13 @@ def time_split_backtest(
     train = dated.where(F.col("event_date") < start)
     test = dated.where((F.col("event_date") >= start) & (F.col("event_date") <= end))
     spark = features.sparkSession
+    n_test = test.count()  # errors are measured on the labelled ones among them
     rows = []
     for name in MODEL_NAMES:
         m = regression_metrics(fit(train, name, seed).transform(test), "prediction", LABEL).first()
-        rows.append((name, m["rows"], m["rmse"], m["mae"], m["r2"]))
+        rows.append((name, n_test, m["rmse"], m["mae"], m["r2"]))
     m = regression_metrics(test, "avg_demand_2d", LABEL).first()
-    rows.append(("naive", m["rows"], m["rmse"], m["mae"], m["r2"]))
+    rows.append(("naive", n_test, m["rmse"], m["mae"], m["r2"]))
     dated.unpersist()
     return spark.createDataFrame(
         rows, "model STRING, test_rows BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.session import work_root
+from geodemand.sources.tables import read_if_written
 
 DATABASE = "geodemand"
 
@@ -34,17 +35,11 @@ class Store:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self.path(name)) is not None
 
     def checkpoint_generation(self) -> int:
-        try:
-            return int(self.spark.read.parquet(self.path("_generation")).first()["generation"])
-        except Exception:
-            return 0
+        written = read_if_written(self.spark, self.path("_generation"))
+        return 0 if written is None else int(written.first()["generation"])
 
     def new_checkpoint_generation(self) -> int:
         """Start new stream checkpoints (after tables were emptied); returns the generation."""

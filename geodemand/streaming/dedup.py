@@ -27,6 +27,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodemand.sources.tables import read_if_written
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -82,11 +84,7 @@ class BatchTable:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        return read_if_written(self.spark, self.path) is not None
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows; columns added by later batches read as NULL in earlier ones."""

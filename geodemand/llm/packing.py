@@ -96,12 +96,14 @@ def pack_sequences(rows: DataFrame, length: str, sizes: Sequence[int] = SIZES) -
     no bin. Input columns named like the new ones are replaced.
     """
     largest = max(sizes)
+    size = F.col("__length")
+    rows = rows.withColumn("__length", F.greatest(F.coalesce(F.col(length), F.lit(0)).cast("long"), F.lit(0)))
     rows = rows.drop("piece", "piece_start", "piece_length", "bin", "bin_size", "bin_offset")
-    size = F.greatest(F.coalesce(F.col(length), F.lit(0)).cast("long"), F.lit(0))
     pieces = rows.withColumn(
         "piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(size / largest) - 1, F.lit(0)).cast("int")))
     ).withColumn("piece_start", F.col("piece") * F.lit(largest).cast("long"))
     pieces = pieces.withColumn("piece_length", F.least(size - F.col("piece_start"), F.lit(largest)).cast("int"))
+    pieces = pieces.drop("__length")
     pieces = stored(pieces)  # read three times below; lengths are costly to count again
     counts = {r[0]: r[1] for r in pieces.where("piece_length > 0").groupBy("piece_length").count().collect()}
     plan = Plan(counts, sizes)

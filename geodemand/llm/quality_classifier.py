@@ -26,13 +26,14 @@ class Training:
 
     ``sample`` bounds the labelled texts it reads: those with the smallest
     hash of their id, the same ones in every run. ``buckets`` is the number of
-    weights; ``epochs`` the passes over the sample. ``alpha``, ``beta``, ``l1``
+    weights; ``updates`` the texts learnt from in all, so a small sample is
+    passed over more often. ``alpha``, ``beta``, ``l1``
     and ``l2`` are the learning rate and the penalties of the updates.
     """
 
     sample: int = 12_000
     buckets: int = 1 << 18
-    epochs: int = 3
+    updates: int = 36_000
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 0.01
@@ -66,7 +67,7 @@ def features(texts: list[bytes | None], buckets: int) -> tuple[np.ndarray, np.nd
 
 
 def fit_weights(texts: list[bytes | None], labels: np.ndarray, t: Training) -> np.ndarray:
-    """Weights after ``t.epochs`` passes; the last one is the intercept."""
+    """Weights after ``t.updates`` updates or a little more; the last one is the intercept."""
     rows = []
     for some in range(0, len(texts), 64):  # a few texts at a time, for memory
         grams, at = features(texts[some : some + 64], t.buckets)
@@ -81,7 +82,7 @@ def fit_weights(texts: list[bytes | None], labels: np.ndarray, t: Training) -> n
         return -shrunk / ((t.beta + np.sqrt(n[i])) / t.alpha + t.l2)
 
     order = np.random.default_rng(0)
-    for _ in range(t.epochs):
+    for _ in range(-(-t.updates // len(rows)) if rows else 0):
         for r in order.permutation(len(rows)):
             i, x = rows[r]
             w = weights(i)

@@ -1,34 +1,31 @@
-"""Daily incremental merges: profiles and daily reports kept current by arrival day.
-
-An initial load takes the order log rows that arrived before a cut-off; each
-later UTC arrival day is then merged in order. A day's *new orders* are its
-earliest copy per order id, minus ids an earlier load or merge already took
-(NULL counts as one id), so a late copy of a counted order changes nothing.
-
-A run merges every day not yet merged in one pass: an id's merge day is the
-arrival day of its earliest copy among the unmerged days, which is exactly
-the day that would take it if the days were merged one at a time. A daily
-schedule therefore merges one day per run; a catch-up run merges many days
-with the same result. Every run writes only derived partitions, with
-overwrite:
-
-* ``seen_ids/merge_day=D`` - the ids day D took;
-* profile snapshots ``stats/merge_day=D`` - the previous snapshot plus the
-  run's per-id figures, one row per id, under the run's last day;
-* daily report deltas ``deltas/merge_day=D`` and, from them, only the
+"""Daily incremental merges: profiles and daily reports kept current as orders land.
+
+The first run loads the order log rows that arrived before a cut-off and then
+merges the later ones. Every further run reads the log again from the start of
+the last arrival day it has merged, so orders that land after that day's run
+are merged by the next. A run's *new orders* are the earliest copy per order
+id, minus the ids earlier runs took (NULL counts as one id), so a late copy of
+a counted order, or a day read twice, changes nothing. Missed days are merged
+in one pass: the earliest copy of an id is the one its own day would have taken.
+
+Runs are numbered, and each writes only its own folders, with overwrite:
+
+* ``new_orders`` - the new orders of the latest run;
+* ``seen_ids/merge_run=R`` - the ids run R took;
+* profile snapshots ``stats/merge_run=R`` - the previous snapshot plus the
+  run's per-id figures, one row per id;
+* daily report deltas ``deltas/merge_run=R`` and, from them, only the
   ``approved_date`` partitions the run's new orders touch (dynamic partition
   overwrite);
-* ``merged/merge_day=D`` markers, written last.
+* ``runs/merge_run=R`` - the last arrival day read, written last.
 
-A run replayed after a failure recomputes the same partitions from the same
-inputs, and merged days are skipped, so reruns change nothing. After the last
-day the tables equal a full recompute.
+A run that fails leaves no ``runs`` entry; the next one takes its number and
+replaces what it wrote.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,35 +35,11 @@ from geodemand.operators.dedup import kept_orders
 from geodemand.plans.store import Store
 from geodemand.sources.tables import read_if_written
 
-INITIAL = "initial"
-DAY = "merge_day"
-
-
-def arrival_day() -> F.Column:
-    return F.to_date("arrived_at")
-
-
-def merge_day(cutoff: str) -> F.Column:
-    """The load that takes a row: 'initial' before ``cutoff``, else its UTC arrival day."""
-    day = arrival_day()
-    return F.when(day < F.to_date(F.lit(cutoff)), F.lit(INITIAL)).otherwise(day.cast("string"))
-
-
-def day_text() -> F.Column:
-    """The merge-day partition value as text, however partition discovery typed it."""
-    return F.col(DAY).cast("string")
-
-
-def last_day(days: list[str]) -> str | None:
-    """The latest of some merge days ('initial' precedes every date)."""
-    dates = sorted(d for d in days if d != INITIAL)
-    if dates:
-        return dates[-1]
-    return INITIAL if INITIAL in days else None
+RUN = "merge_run"
 
 
 class DailyMerge:
-    """Bookkeeping of one incremental table: seen ids, markers and derived partitions."""
+    """Bookkeeping of one incremental table: numbered runs and the ids they took."""
 
     def __init__(self, spark: SparkSession, store: Store, name: str, cutoff: str):
         self.spark = spark
@@ -74,66 +47,41 @@ class DailyMerge:
         self.name = name
         self.cutoff = cutoff
 
-    def path(self, part: str) -> str:
-        return self.store.path(f"{self.name}/{part}")
-
-    def _read(self, part: str) -> DataFrame | None:
-        return read_if_written(self.spark, self.path(part))
-
-    def merged_days(self) -> list[str]:
-        marks = self._read("merged")
-        if marks is None:
-            return []
-        return sorted(r["day"] for r in marks.select("day").distinct().collect())
-
-    def pending(self, feed: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Order-log rows of days not yet merged, labelled with their merge day."""
-        done = self.merged_days()
-        rows = feed
-        last = last_day(done)
-        if last is not None:
+    def path(self, part: str, run: int | None = None) -> str:
+        folder = self.store.path(f"{self.name}/{part}")
+        return folder if run is None else f"{folder}/{RUN}={run}"
+
+    def last_run(self) -> tuple[int, str | None]:
+        """Number of the last finished run (0: none) and the last arrival day it read."""
+        runs = read_if_written(self.spark, self.path("runs"))
+        last = None if runs is None else runs.orderBy(F.desc(RUN)).first()
+        return (0, None) if last is None else (last[RUN], last["last_day"])
+
+    def new_orders(self, feed: DataFrame, columns: list[str]) -> Iterator[tuple[int, DataFrame]]:
+        """The number and new orders of each run that is due; a run ends when the next is asked for."""
+        _, last_day = self.last_run()
+        arrived = F.col("arrived_at")
+        if last_day is None:
+            start = F.to_timestamp(F.lit(self.cutoff))
+            parts = [feed.where(arrived < start), feed.where(arrived >= start)]
+        else:
             # A bound on arrived_at itself reaches the Parquet scan, so an order
             # log kept roughly in arrival order skips the row groups of merged days.
-            if last == INITIAL:
-                start = self.cutoff
-            else:
-                start = (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
-            rows = rows.where(F.col("arrived_at") >= F.to_timestamp(F.lit(start)))
-        rows = rows.withColumn(DAY, merge_day(self.cutoff))
-        if done:
-            rows = rows.where(~day_text().isin(done))
-        days = sorted(r[DAY] for r in rows.select(DAY).distinct().collect())
-        # 'initial' sorts after dates as text; it always comes first.
-        days = ([INITIAL] if INITIAL in days else []) + [d for d in days if d != INITIAL]
-        return rows, days
-
-    def new_orders(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        """Earliest copy per id among pending rows, minus ids merged before; records the ids."""
-        kept = kept_orders(rows, list(dict.fromkeys(["order_id", DAY, *columns])))
-        seen = self._read("seen_ids")
-        done = self.merged_days()
-        if seen is not None and done:
-            seen = seen.where(day_text().isin(done)).select("order_id")
-            kept = kept.join(seen, kept["order_id"].eqNullSafe(seen["order_id"]), "left_anti")
-        (
-            kept.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(self.path("seen_ids"))
-        )
-        seen_now = self.spark.read.parquet(self.path("seen_ids"))
-        return seen_now.where(~day_text().isin(done)) if done else seen_now
-
-    def mark(self, days: list[str]) -> None:
-        """Record days as merged; written after everything else of the run."""
-        if days:
-            (
-                self.spark.createDataFrame([(d, d) for d in days], f"day STRING, {DAY} STRING")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY)
-                .parquet(self.path("merged"))
-            )
+            parts = [feed.where(arrived >= F.to_timestamp(F.lit(last_day)))]
+        for rows in parts:
+            done, _ = self.last_run()
+            run = done + 1
+            kept = kept_orders(rows, ["order_id", *columns])
+            if done:
+                seen = self.spark.read.parquet(self.path("seen_ids")).where(F.col(RUN) <= done)
+                kept = kept.join(seen, kept["order_id"].eqNullSafe(seen["order_id"]), "left_anti")
+            new = self.store.overwrite(kept, f"{self.name}/new_orders")
+            if new.isEmpty():
+                continue
+            new.select("order_id").write.mode("overwrite").parquet(self.path("seen_ids", run))
+            yield run, new
+            last = rows.agg(F.max(F.to_date("arrived_at")).cast("string").alias("last_day"))
+            last.write.mode("overwrite").parquet(self.path("runs", run))
 
 
 # --- profiles ---------------------------------------------------------------------
@@ -176,26 +124,19 @@ def upsert_profiles(
     cutoff: str,
     finish: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge the unmerged arrival days into per-id figures; return the profile table.
+    """Merge newly landed orders into per-id figures; return the profile table.
 
     ``finish`` turns per-id figures (``_id`` and the six figures) into profile rows.
     """
     merge = DailyMerge(spark, store, f"{name}_merge_state", cutoff)
-    done = merge.merged_days()
-    rows, days = merge.pending(feed)
-    if days:
-        new = merge.new_orders(rows, [id_column, "quantity_products", "date"])
+    for run, new in merge.new_orders(feed, [id_column, "quantity_products", "date"]):
         stats = id_stats(new, id_column)
-        if done:
-            stats = combine_stats(
-                spark.read.parquet(f"{merge.path('stats')}/{DAY}={last_day(done)}"), stats
-            )
-        stats.write.mode("overwrite").parquet(f"{merge.path('stats')}/{DAY}={days[-1]}")
-        merge.mark(days)
-    last = last_day(done + days)
-    if last is None:
-        return store.overwrite(finish(spark.createDataFrame([], STATS_SCHEMA)), name)
-    return store.overwrite(finish(spark.read.parquet(f"{merge.path('stats')}/{DAY}={last}")), name)
+        if run > 1:
+            stats = combine_stats(spark.read.parquet(merge.path("stats", run - 1)), stats)
+        stats.write.mode("overwrite").parquet(merge.path("stats", run))
+    last, _ = merge.last_run()
+    stats = spark.read.parquet(merge.path("stats", last)) if last else spark.createDataFrame([], STATS_SCHEMA)
+    return store.overwrite(finish(stats), name)
 
 
 STATS_SCHEMA = (
@@ -210,7 +151,7 @@ STATS_SCHEMA = (
 def daily_deltas(new_zoned: DataFrame) -> DataFrame:
     from geodemand.plans.reports import unresolved
 
-    return new_zoned.groupBy(DAY, F.to_date(parse_event_time("date")).alias("approved_date")).agg(
+    return new_zoned.groupBy(F.to_date(parse_event_time("date")).alias("approved_date")).agg(
         F.count("order_id").alias("total_orders"),
         F.sum("quantity_products").cast("bigint").alias("total_products"),
         F.count_if(F.col("order_id").isNotNull() & unresolved()).alias("error_orders"),
@@ -235,10 +176,11 @@ def daily_report_rows(deltas: DataFrame) -> DataFrame:
     )
 
 
-REPORT_COLUMNS = [
-    "approved_date", "total_orders", "total_products", "avg_products_per_order",
-    "total_error_orders", "percent_errors",
-]
+REPORT_SCHEMA = (
+    "approved_date DATE, total_orders BIGINT, total_products BIGINT, avg_products_per_order DOUBLE, "
+    "total_error_orders BIGINT, percent_errors DOUBLE"
+)
+REPORT_COLUMNS = [field.split()[0] for field in REPORT_SCHEMA.split(", ")]
 
 
 def refresh_daily_reports(
@@ -254,31 +196,19 @@ def refresh_daily_reports(
     ``zone`` adds district and neighborhood to new orders.
     """
     merge = DailyMerge(spark, store, name, cutoff)
-    table = merge.path("report")
-    rows, days = merge.pending(feed)
-    if days:
-        new = merge.new_orders(rows, ["quantity_products", "date", "latitude", "longitude"])
-        # Deltas and report rows are small (one row per order day and merge
-        # day); clustering them by partition writes one file per partition.
-        (
-            daily_deltas(zone(new)).repartition(DAY).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(merge.path("deltas"))
-        )
-        all_deltas = spark.read.parquet(merge.path("deltas"))
-        touched = all_deltas.where(day_text().isin(days)).select("approved_date").distinct()
-        # Only the touched order days are recomputed and rewritten.
+    for run, new in merge.new_orders(feed, ["quantity_products", "date", "latitude", "longitude"]):
+        daily_deltas(zone(new)).write.mode("overwrite").parquet(merge.path("deltas", run))
+        deltas = spark.read.parquet(merge.path("deltas")).where(F.col(RUN) <= run)
+        touched = deltas.where(F.col(RUN) == run).select("approved_date")
+        # Only the touched order days are recomputed and rewritten, one file each.
         fresh = daily_report_rows(
-            all_deltas.join(
-                touched, all_deltas["approved_date"].eqNullSafe(touched["approved_date"]), "left_semi"
-            )
+            deltas.join(touched, deltas["approved_date"].eqNullSafe(touched["approved_date"]), "left_semi")
         )
         (
             fresh.repartition("approved_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("approved_date")
-            .parquet(table)
+            .parquet(merge.path("report"))
         )
-        merge.mark(days)
-    return spark.read.parquet(table).select(*REPORT_COLUMNS)
+    report = read_if_written(spark, merge.path("report"))
+    return spark.createDataFrame([], REPORT_SCHEMA) if report is None else report.select(*REPORT_COLUMNS)

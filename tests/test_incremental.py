@@ -80,3 +80,37 @@ def test_daily_refresh_equals_full_and_rewrites_only_touched_days(spark, tables_
     assert untouched, "the late files should leave some order days untouched"
     for d in untouched:
         assert sorted(os.listdir(f"{report}/{d}")) == before[d]
+
+
+def test_orders_landing_after_their_days_run_are_merged(spark, tables_dir):
+    """The log is merged in the middle of an arrival day, then again with the rest of that day."""
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    customers = spark.read.parquet(f"{tables_dir}/customer_master.parquet")
+    employees = spark.read.parquet(f"{tables_dir}/employee_master.parquet")
+    index = jobs.zones_index(spark, tables_dir)
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    day = (
+        feed.where(F.col("arrived_at") >= F.lit("2025-06-05").cast("timestamp"))
+        .groupBy(F.to_date("arrived_at").alias("day")).agg(F.max("arrived_at").alias("last"), F.min("arrived_at").alias("first"))
+        .where("first < last").orderBy("day").first()
+    )
+    morning = F.col("arrived_at") < F.lit(day["last"])
+    whole_day = F.to_date("arrived_at") <= F.lit(day["day"])
+    for log in (feed.where(morning), feed.where(whole_day), feed):
+        by_customer = incremental.upsert_profiles(
+            spark, log, store, "customers", "customer_id", CUTOFF, lambda s: profiles.customer_rows(s, customers, AS_OF))
+        by_employee = incremental.upsert_profiles(
+            spark, log, store, "employees", "employee_id", CUTOFF, lambda s: profiles.employee_rows(s, employees, AS_OF))
+        daily = incremental.refresh_daily_reports(spark, log, store, "daily", CUTOFF, lambda n: with_zone(n, index))
+    assert as_bag(by_customer.collect()) == as_bag(full_customers(spark, feed, tables_dir).collect())
+    timed = timed_orders(feed, ["order_id", "employee_id", "quantity_products"])
+    assert as_bag(by_employee.collect()) == as_bag(profiles.employee_profiles(timed, employees, AS_OF).collect())
+    zoned = zoned_orders(feed, index, ["order_id", "quantity_products"])
+    assert as_bag(daily.collect()) == as_bag(reports.daily_reports(zoned).select(*incremental.REPORT_COLUMNS).collect())
+
+
+def test_merging_an_empty_log_gives_empty_tables(spark, tables_dir):
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet").limit(0)
+    store = Store(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    daily = incremental.refresh_daily_reports(spark, feed, store, "daily", CUTOFF, lambda n: n)
+    assert daily.columns == incremental.REPORT_COLUMNS and daily.count() == 0

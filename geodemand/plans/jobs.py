@@ -537,12 +537,14 @@ def refresh_daily_reports_for_late_orders(spark: SparkSession, tables_dir: str)
 
 # --- end to end ----------------------------------------------------------------------
 
-# Layer tables, in the order the scheduled refresh fills them.
+# Every table of the layers, those that streams feed included.
 LAYER_TABLES = [
-    "bronze_orders", "silver_orders", "silver_orders_batch", "silver_orders_stream", "silver_customers", "silver_employees",
-    "gold_location_customers", "gold_performance_employees", "gold_location_employees",
-    "gold_performance_operation", "gold_inconsistencies_report", "gold_train_model_dataset",
-    "gold_demand_prediction",
+    "bronze_orders", "bronze_orders_evolving", "bronze_orders_bounded", "chain_bronze_orders", "chain_silver_orders",
+    "silver_orders", "silver_orders_batch", "silver_orders_stream", "silver_customers", "silver_employees",
+    "stream_daily_operations_deltas", "stream_inconsistency_counts_deltas", "stream_zone_totals_deltas",
+    "stream_employee_totals_deltas", "gold_location_customers", "gold_performance_employees",
+    "gold_location_employees", "gold_performance_operation", "gold_inconsistencies_report",
+    "gold_train_model_dataset", "gold_demand_prediction",
 ]
 
 
@@ -601,25 +603,20 @@ def scheduled_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_tables_keep_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Empty the layer tables of a store, keeping their schemas.
+    """Empty the layer tables of a store before a rebuild, keeping their schemas.
 
-    Streams that fed an emptied table must restart from new checkpoints; the
-    store starts a new checkpoint generation, so the next stream runs begin
-    afresh. Returns each table with its rows before and after.
+    A stream that fed an emptied table starts again from a new checkpoint and
+    fills it anew. Returns each table with its rows before and after.
     """
     _start(spark)
     store = store_for(spark, tables_dir)
     out = []
     for name in LAYER_TABLES:
-        if not store.exists(name):
-            continue
-        table = store.read(name)
-        before = table.count()
-        schema = table.schema
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(store.path(name))
-        after = store.read(name)
-        out.append((name, before, after.count(), after.schema == schema))
-    store.new_checkpoint_generation()
+        if store.exists(name):
+            table = store.read(name)
+            before, schema = table.count(), table.schema
+            emptied = store.empty(name)
+            out.append((name, before, emptied.count(), emptied.schema == schema))
     return spark.createDataFrame(
         out, "table_name STRING, rows_before BIGINT, rows_after BIGINT, schema_kept BOOLEAN"
     )

@@ -37,21 +37,22 @@ class Store:
     def exists(self, name: str) -> bool:
         return read_if_written(self.spark, self.path(name)) is not None
 
-    def checkpoint_generation(self) -> int:
-        written = read_if_written(self.spark, self.path("_generation"))
+    def _generation(self, name: str) -> int:
+        written = read_if_written(self.spark, self.path(f"_generations/{name}"))
         return 0 if written is None else int(written.first()["generation"])
 
-    def new_checkpoint_generation(self) -> int:
-        """Start new stream checkpoints (after tables were emptied); returns the generation."""
-        gen = self.checkpoint_generation() + 1
-        self.spark.createDataFrame([(gen,)], "generation INT").write.mode("overwrite").parquet(
-            self.path("_generation")
-        )
-        return gen
-
     def checkpoint(self, name: str) -> str:
-        """Checkpoint folder of a stream in the current generation."""
-        return self.path(f"_checkpoints/g{self.checkpoint_generation()}/{name}")
+        """Checkpoint folder of the stream that feeds table ``name``; a new one after each emptying."""
+        return self.path(f"_checkpoints/{name}/g{self._generation(name)}")
+
+    def empty(self, name: str) -> DataFrame:
+        """Remove a table's rows but keep its schema; the stream that feeds it starts over.
+
+        If this fails half-way, run it again before the stream runs.
+        """
+        generation = self.spark.createDataFrame([(self._generation(name) + 1,)], "generation INT")
+        generation.write.mode("overwrite").parquet(self.path(f"_generations/{name}"))
+        return self.overwrite(self.spark.createDataFrame([], self.read(name).schema), name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

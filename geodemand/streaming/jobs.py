@@ -111,7 +111,7 @@ def stream_landing_to_enriched(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     raw = _table(spark, tables_dir, "chain_bronze_orders")
     P.ingest_landing(
-        spark, _landing_stream(spark, tables_dir), raw, _checkpoint(spark, tables_dir, "chain_bronze")
+        spark, _landing_stream(spark, tables_dir), raw, _checkpoint(spark, tables_dir, "chain_bronze_orders")
     )
     raw_stream = stream_parquet_table(spark, raw.path, RAW_BATCH_STRUCT)
     out = _table(spark, tables_dir, "chain_silver_orders")
@@ -120,7 +120,7 @@ def stream_landing_to_enriched(spark: SparkSession, tables_dir: str) -> DataFram
         raw_stream,
         batch_jobs.zones_index(spark, tables_dir),
         out,
-        _checkpoint(spark, tables_dir, "chain_silver"),
+        _checkpoint(spark, tables_dir, "chain_silver_orders"),
         position=(BATCH_COLUMN,),
     )
     return out.read(ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
@@ -132,7 +132,7 @@ def _running(spark, tables_dir, name, payload, delta, with_zones=False) -> DataF
     index = batch_jobs.zones_index(spark, tables_dir) if with_zones else None
     P.running_report(
         spark, _order_stream(spark, tables_dir), deltas,
-        _checkpoint(spark, tables_dir, name), payload, delta, index,
+        _checkpoint(spark, tables_dir, f"{name}_deltas"), payload, delta, index,
     )
     return deltas.read()
 
@@ -169,11 +169,8 @@ def stream_employee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_orders_bounded_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order stream with repeats inside a 7-day arrival window removed."""
+    """The order stream without repeats that arrive within 7 days of each other."""
     use_utc(spark)
-    store = store_for(spark, tables_dir)
-    out = store.path("bronze_orders_bounded")
-    P.dedup_bounded(
-        _order_stream(spark, tables_dir), out, _checkpoint(spark, tables_dir, "bounded_dedup")
-    )
-    return spark.read.parquet(out)
+    out = _table(spark, tables_dir, "bronze_orders_bounded")
+    P.dedup_bounded(_order_stream(spark, tables_dir), out, _checkpoint(spark, tables_dir, "bronze_orders_bounded"))
+    return out.read()

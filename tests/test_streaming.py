@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from geodemand.operators.dedup import kept_orders
 from geodemand.plans import jobs, landing, reports
 from geodemand.plans.orders import timed_orders
+from geodemand.plans.store import Store
 from geodemand.sources import landing as landing_src
 from geodemand.streaming import jobs as streams
 from geodemand.streaming import pipelines as P
@@ -111,12 +112,43 @@ def test_replayed_batch_overwrites_its_own_output(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "b"), (2, "b")]
 
 
-def test_bounded_dedup_keeps_each_id_once_within_window(spark, tables_dir):
-    got = streams.dedup_orders_bounded_state(spark, tables_dir)
+def test_bounded_dedup_keeps_every_id_when_later_arrivals_come_first(spark, tables_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    late = F.col("arrived_at") >= F.lit("2025-05-01").cast("timestamp")
+    out = BatchTable(spark, f"{work}/out")
+    for part in (late, ~late):
+        feed.where(part).write.mode("append").parquet(f"{work}/log")
+        P.dedup_bounded(stream_parquet_table(spark, f"{work}/log", feed.schema), out, f"{work}/checkpoint")
+    got = out.read()
+    assert as_bag(got.select("order_id").distinct().collect()) == as_bag(feed.select("order_id").distinct().collect())
+    one, two = got.alias("one"), got.alias("two")
+    apart = F.abs(F.unix_seconds("one.arrived_at") - F.unix_seconds("two.arrived_at"))
+    copies = one.join(two, F.col("one.order_id").eqNullSafe(F.col("two.order_id")) & (F.col("one.file_name") < F.col("two.file_name")))
+    assert copies.where(apart <= 7 * 86400).isEmpty()
+
+
+def test_an_emptied_running_report_is_filled_anew(spark, tables_dir):
+    """Two runs over a growing log, then the table is emptied and the stream runs again."""
     feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
-    assert got.select("order_id").distinct().count() <= got.count() <= feed.count()
-    assert got.where(F.col("order_id").isNotNull()).select("order_id").distinct().count() == \
-        feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early = F.col("arrived_at") < F.lit("2025-04-01").cast("timestamp")
+    store = Store(spark, f"{root}/store")
+    deltas = BatchTable(spark, store.path("deltas"))
+
+    def run():
+        stream = stream_parquet_table(spark, f"{root}/log", feed.schema)
+        P.running_report(spark, stream, deltas, store.checkpoint("deltas"), ["quantity_products", "date"], P.daily_delta)
+
+    for part in (early, ~early):
+        feed.where(part).write.mode("append").parquet(f"{root}/log")
+        run()
+    columns = deltas.read().columns
+    store.empty("deltas")
+    assert deltas.read().columns == columns and deltas.read().count() == 0
+    run()
+    expected = reports.daily_operations(timed_orders(feed, ["order_id", "quantity_products"]))
+    assert as_bag(P.daily_operations_view(deltas.read()).collect()) == as_bag(expected.collect())
 
 
 def test_raw_json_landing_folder_ingests_once(spark):

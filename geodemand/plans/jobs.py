@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
-from geodemand.plans import areas, features, incremental, landing, models, profiles, quality, reports
+from geodemand.plans import areas, features, incremental, insights, landing, models, profiles, quality, reports
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone, zone_index
 from geodemand.plans.orders import orders_from_enriched, timed_orders, zoned_orders
 from geodemand.plans.store import store_for
@@ -291,6 +291,39 @@ def zone_demand_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zone_demand_density(zoned, zones, centroids)
 
 
+# --- marketing and field planning ---------------------------------------------
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.customer_segments(customer_profiles(spark, tables_dir), period_end_date(spark))
+
+
+def repeat_customer_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    timed = timed_orders(_feed(spark, tables_dir), ["order_id", "customer_id"])
+    return insights.repeat_customer_rate(timed, src.read_customers(spark, tables_dir))
+
+
+def employee_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _start(spark)
+    zoned = _zoned(spark, tables_dir, ["order_id", "employee_id", "quantity_products"])
+    return insights.employee_territory(zoned, src.read_employees(spark, tables_dir))
+
+
+def employee_daily_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per rep and day over the stops inside the service area."""
+    _start(spark)
+    timed = timed_orders(_feed(spark, tables_dir), ["order_id", "employee_id", "latitude", "longitude"])
+    stops = areas.within_service_area(timed, area_index(spark, tables_dir))
+    return insights.employee_daily_routes(stops, src.read_employees(spark, tables_dir))
+
+
+def demand_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether demand in the reporting month differs from the months before."""
+    end = period_end_date(spark)
+    return insights.demand_shift(feature_rows(spark, tables_dir), end[:8] + "01", end)
+
+
 # --- demand features ---------------------------------------------------------
 
 

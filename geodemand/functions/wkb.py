@@ -64,6 +64,8 @@ def _geometry_header(buf: bytes, pos: int) -> tuple[str, int, int, int]:
 def _read_polygon(buf: bytes, pos: int, endian: str, dims: int, part: int, out: list) -> int:
     (nrings,) = struct.unpack_from(endian + "I", buf, pos)
     pos += 4
+    if not nrings:
+        out.append((part, None, 0, np.empty(0), np.empty(0)))
     for ring in range(nrings):
         (npts,) = struct.unpack_from(endian + "I", buf, pos)
         pos += 4
@@ -80,7 +82,10 @@ def _read_polygon(buf: bytes, pos: int, endian: str, dims: int, part: int, out:
 
 
 def decode_polygons(buf: bytes) -> list[tuple[int, int, int, np.ndarray, np.ndarray]]:
-    """Rings of a WKB Polygon or MultiPolygon as (part, ring, points, xs, ys)."""
+    """Rings of a WKB Polygon or MultiPolygon as (part, ring, points, xs, ys).
+
+    An empty polygon gives one row without a ring number or points.
+    """
     buf = bytes(buf)
     endian, gtype, dims, pos = _geometry_header(buf, 0)
     out: list = []
@@ -100,13 +105,15 @@ def decode_polygons(buf: bytes) -> list[tuple[int, int, int, np.ndarray, np.ndar
 
 
 def rings_from_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: (key, geometry) rows to one row per ring."""
+    """``mapInPandas`` body: (key, geometry) rows to one row per ring.
+
+    A key without any polygon still gives one row, without part and ring.
+    """
+    nothing = [(None, None, 0, np.empty(0), np.empty(0))]
     for pdf in batches:
         keys, parts, rings, counts, xss, yss = [], [], [], [], [], []
         for key, geom in zip(pdf["key"], pdf["geometry"]):
-            if geom is None:
-                continue
-            for part, ring, npts, xs, ys in decode_polygons(geom):
+            for part, ring, npts, xs, ys in (geom is not None and decode_polygons(geom)) or nothing:
                 keys.append(key)
                 parts.append(part)
                 rings.append(ring)
@@ -116,8 +123,8 @@ def rings_from_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(
             {
                 "key": pd.Series(keys, dtype="int64"),
-                "part": pd.Series(parts, dtype="int32"),
-                "ring": pd.Series(rings, dtype="int32"),
+                "part": pd.Series(parts, dtype="Int32"),
+                "ring": pd.Series(rings, dtype="Int32"),
                 "stored_points": pd.Series(counts, dtype="int32"),
                 "xs": xss,
                 "ys": yss,

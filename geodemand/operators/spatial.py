@@ -13,13 +13,14 @@ Each cell lists, by ascending zone key, the zones that may contain its points:
 
 ``locate_points`` equi-joins points to the index on the cell and keeps the
 first candidate that is interior or passes the even-odd ray test with the
-point on no edge. A point on an edge or vertex is not inside; holes and
-multi-part zones follow from the even-odd rule. Each point meets at most one
+point on no edge. A point on an edge or vertex is not inside; holes follow from
+the even-odd rule. Each part of a multi-part zone is a candidate of its own, so
+parts may overlap. Each point meets at most one
 index row, so the join needs no aggregate afterwards and also works on
 streams.
 
 The index grows with the zone table, not with the orders. Its size is measured
-before it is broadcast; beyond ``BROADCAST_EDGE_LIMIT`` edge entries both sides
+before it is broadcast; beyond ``BROADCAST_LIMIT`` entries both sides
 are shuffled on the cell instead (adaptive execution splits hot cells).
 """
 
@@ -40,8 +41,8 @@ from geodemand.functions.shipping import ship_by_value
 DEFAULT_CELL = None
 # Cells per typical zone side when the cell side is chosen from the data.
 CELLS_PER_ZONE = 4
-# Largest index, in edge entries, that is broadcast (about 32 bytes each).
-BROADCAST_EDGE_LIMIT = 4_000_000
+# Largest index that is broadcast, in candidates and their edges (about 32 bytes each).
+BROADCAST_LIMIT = 4_000_000
 
 EDGE_STRUCT = "struct<x1:double,y1:double,x2:double,y2:double>"
 
@@ -69,8 +70,8 @@ def ring_edges(rings: DataFrame) -> DataFrame:
 def geometry_summary(rings: DataFrame) -> DataFrame:
     """Per key: parts, rings, stored vertices and bounding box."""
     return rings.groupBy("key").agg(
-        (F.max("part") + 1).cast("int").alias("parts"),
-        F.count(F.lit(1)).cast("int").alias("rings"),
+        F.coalesce(F.max("part") + 1, F.lit(0)).cast("int").alias("parts"),
+        F.count("ring").cast("int").alias("rings"),
         F.sum("stored_points").cast("int").alias("vertices"),
         F.min(F.array_min("xs")).alias("min_lon"),
         F.min(F.array_min("ys")).alias("min_lat"),
@@ -84,11 +85,12 @@ def area_centroids(rings: DataFrame) -> DataFrame:
 
     Ring 0 of each part is its outer ring, later rings are holes. Ring areas
     are taken positive whatever the winding; holes weigh negative. Sums are
-    taken relative to the key's first vertex to keep precision.
+    taken relative to the key's first vertex to keep precision. A key without
+    rings has area 0 and no centroid.
     """
     origin = (
         rings.where((F.col("part") == 0) & (F.col("ring") == 0))
-        .select("key", F.col("xs")[0].alias("ox"), F.col("ys")[0].alias("oy"))
+        .select("key", F.get("xs", F.lit(0)).alias("ox"), F.get("ys", F.lit(0)).alias("oy"))
     )
     # Shoelace terms per edge, on coordinates shifted to the origin.
     terms = F.expr(
@@ -102,9 +104,8 @@ def area_centroids(rings: DataFrame) -> DataFrame:
         "((xs[i] - ox) * (ys[i + 1] - oy) - (xs[i + 1] - ox) * (ys[i] - oy))))"
     )
     per_ring = (
-        rings.where(F.size("xs") >= 2)
-        .join(origin, "key")
-        .select("key", "ring", "ox", "oy", terms.alias("t"))
+        rings.join(origin, "key", "left")
+        .select("key", "ring", "ox", "oy", F.when(F.size("xs") >= 2, terms).alias("t"))
         .select(
             "key",
             "ox",
@@ -121,7 +122,7 @@ def area_centroids(rings: DataFrame) -> DataFrame:
     return (
         per_ring.groupBy("key")
         .agg(
-            F.sum(F.col("w") * F.col("area")).alias("area"),
+            F.coalesce(F.sum(F.col("w") * F.col("area")), F.lit(0.0)).alias("area"),
             F.sum(F.col("w") * F.col("s") * F.col("mx")).alias("mx"),
             F.sum(F.col("w") * F.col("s") * F.col("my")).alias("my"),
             F.first("ox").alias("ox"),
@@ -136,6 +137,35 @@ def area_centroids(rings: DataFrame) -> DataFrame:
     )
 
 
+def split_at_vertices(edges: DataFrame) -> DataFrame:
+    """The same lines, cut wherever a vertex lies on an edge.
+
+    Where one long edge runs along two shorter ones, it becomes two edges that
+    match them. Edges meet vertices on grid cells, and lose their direction.
+    """
+    side = cell_side_for(edges)
+    corners = (
+        edges.select(F.col("x1").alias("x"), F.col("y1").alias("y"))
+        .union(edges.select("x2", "y2"))
+        .distinct()
+        .select("x", "y", _cell(F.col("x"), side).alias("cx"), _cell(F.col("y"), side).alias("cy"))
+    )
+    edge = ["key", "part", "ring", "x1", "y1", "x2", "y2"]
+    pieces = F.expr("transform(sequence(1, size(at) - 1), i -> struct(at[i - 1] AS p, at[i] AS q))")
+    return (
+        edges.select(*edge, F.explode(_cells("x1", "x2", side)).alias("cx"), _cells("y1", "y2", side).alias("cys"))
+        .select(*edge, "cx", F.explode("cys").alias("cy"))
+        .join(corners, ["cx", "cy"])
+        .where(F.expr(_on_edge("x", "y").replace("e.", "")))
+        .groupBy(*edge)
+        .agg(F.array_sort(F.collect_set(F.struct("x", "y"))).alias("at"))
+        .where(F.size("at") > 1)
+        .select("key", "part", "ring", F.explode(pieces).alias("s"))
+        .select("key", "part", "ring", F.col("s.p.x").alias("x1"), F.col("s.p.y").alias("y1"),
+                F.col("s.q.x").alias("x2"), F.col("s.q.y").alias("y2"))
+    )
+
+
 def union_boundary_edges(edges: DataFrame) -> DataFrame:
     """Boundary edges of the union of polygons that share edges vertex for vertex.
 
@@ -184,6 +214,11 @@ def _cell(c: Column, side: float) -> Column:
     return F.floor(c / F.lit(side)).cast("bigint")
 
 
+def _cells(a: str, b: str, side: float) -> Column:
+    """All cell numbers from ``a`` to ``b``, whichever is less."""
+    return F.sequence(_cell(F.least(a, b), side), _cell(F.greatest(a, b), side))
+
+
 def _crossing(px: Column | str, py: Column | str) -> str:
     """SQL lambda body: edge e is crossed by the ray from (px, py) towards +x."""
     return (
@@ -205,19 +240,18 @@ def _on_edge(px: str, py: str) -> str:
 class ZoneIndex:
     """Grid index over zones: cell -> candidate zones sorted by key.
 
-    ``broadcast_limit`` is the largest size, in edge entries, joined by
-    broadcast; a larger index is joined by shuffling both sides on the cell.
+    ``entries`` counts the candidates of all cells and their edges. An index of
+    more than ``broadcast_limit`` is joined by shuffling both sides on the cell.
     """
 
     cells: DataFrame
     side: float
-    edge_entries: int
-    cell_count: int
-    broadcast_limit: int = BROADCAST_EDGE_LIMIT
+    entries: int
+    broadcast_limit: int = BROADCAST_LIMIT
 
     @property
     def broadcastable(self) -> bool:
-        return self.edge_entries <= self.broadcast_limit
+        return self.entries <= self.broadcast_limit
 
 
 def build_index(
@@ -226,7 +260,7 @@ def build_index(
     side: float | None = DEFAULT_CELL,
     label_columns: tuple[str, ...] = (),
 ) -> ZoneIndex:
-    """Build the grid index from zone edges (key, x1, y1, x2, y2).
+    """Build the grid index from zone edges (key, part, x1, y1, x2, y2).
 
     ``labels`` (key plus ``label_columns``) are carried into each candidate so
     the lookup needs no second join. The index is materialised with
@@ -234,11 +268,12 @@ def build_index(
     With ``side`` None the cell side is chosen from the zones' size.
     """
     # Every branch below reads the edges; decode them once.
-    edges = edges.select("key", "x1", "y1", "x2", "y2").cache()
+    edges = edges.select("key", "part", "x1", "y1", "x2", "y2").cache()
     if side is None:
         side = cell_side_for(edges)
+    zone = ["key", "part"]
     e = edges.select(
-        "key",
+        *zone,
         "x1",
         "y1",
         "x2",
@@ -248,78 +283,70 @@ def build_index(
         F.least("y1", "y2").alias("miny"),
         F.greatest("y1", "y2").alias("maxy"),
     )
-    bbox = e.groupBy("key").agg(
+    bbox = e.groupBy(*zone).agg(
         F.min("minx").alias("bx0"), F.max("maxx").alias("bx1"),
         F.min("miny").alias("by0"), F.max("maxy").alias("by1"),
     )
     zone_cells = bbox.select(
-        "key",
+        *zone,
         F.explode(F.sequence(_cell(F.col("bx0"), side), _cell(F.col("bx1"), side))).alias("cx"),
         F.sequence(_cell(F.col("by0"), side), _cell(F.col("by1"), side)).alias("cys"),
-    ).select("key", "cx", F.explode("cys").alias("cy"))
+    ).select(*zone, "cx", F.explode("cys").alias("cy"))
 
     # Cells whose half-open box meets an edge's bounding box.
     touched = (
         e.select(
-            "key",
-            F.explode(F.sequence(_cell(F.col("minx"), side), _cell(F.col("maxx"), side))).alias("cx"),
-            F.sequence(_cell(F.col("miny"), side), _cell(F.col("maxy"), side)).alias("cys"),
+            *zone,
+            F.explode(_cells("x1", "x2", side)).alias("cx"),
+            _cells("y1", "y2", side).alias("cys"),
         )
-        .select("key", "cx", F.explode("cys").alias("cy"))
+        .select(*zone, "cx", F.explode("cys").alias("cy"))
         .distinct()
     )
+    # A cell needs only the edges that reach into its row of cells.
+    in_rows = e.withColumn("cy", F.explode(_cells("y1", "y2", side)))
 
     # Cells no edge touches lie wholly inside or wholly outside the zone:
     # count the edges a ray from the cell centre crosses.
-    free = zone_cells.join(touched, ["key", "cx", "cy"], "left_anti").select(
-        "key", "cx", "cy",
+    free = zone_cells.join(touched, [*zone, "cx", "cy"], "left_anti").select(
+        *zone, "cx", "cy",
         ((F.col("cx") + 0.5) * side).alias("px"),
         ((F.col("cy") + 0.5) * side).alias("py"),
     )
     crossed = (
-        free.join(e, "key")
+        free.join(in_rows, [*zone, "cy"])
         .where(
             (F.col("miny") <= F.col("py")) & (F.col("maxy") > F.col("py"))
             & F.expr(_crossing("px", "py").replace("e.", ""))
         )
-        .groupBy("key", "cx", "cy")
+        .groupBy(*zone, "cx", "cy")
         .count()
         .where(F.col("count") % 2 == 1)
-        .select("key", "cx", "cy", F.lit(True).alias("interior"),
+        .select(*zone, "cx", "cy", F.lit(True).alias("interior"),
                 F.array().cast(f"array<{EDGE_STRUCT}>").alias("edges"))
     )
 
     # Boundary cells keep the edges of their latitude band that reach the cell.
     band = (
-        touched.join(e, "key")
-        .where(
-            (F.col("maxy") >= F.col("cy") * side)
-            & (F.col("miny") < (F.col("cy") + 1) * side)
-            & (F.col("maxx") >= F.col("cx") * side)
-        )
-        .groupBy("key", "cx", "cy")
+        touched.join(in_rows, [*zone, "cy"])
+        .where(F.col("maxx") >= F.col("cx") * side)
+        .groupBy(*zone, "cx", "cy")
         .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-        .select("key", "cx", "cy", F.lit(False).alias("interior"), "edges")
+        .select(*zone, "cx", "cy", F.lit(False).alias("interior"), "edges")
     )
 
     per_zone = crossed.unionByName(band)
     if labels is not None and label_columns:
         per_zone = per_zone.join(labels.select("key", *label_columns), "key", "left")
-    cand = F.struct("key", "interior", *label_columns, "edges")
+    cand = F.struct(*zone, "interior", *label_columns, "edges")
     cells = (
         per_zone.groupBy("cx", "cy")
-        .agg(F.sort_array(F.collect_list(cand)).alias("candidates"),
-             F.sum(F.size("edges")).alias("n_edges"))
+        .agg(F.sort_array(F.collect_list(cand)).alias("candidates"))
         .cache()
     )
-    stats = cells.agg(F.count(F.lit(1)).alias("c"), F.sum("n_edges").alias("n")).first()
+    entries = cells.agg(F.sum(F.expr("aggregate(candidates, 0L, (n, c) -> n + 1 + size(c.edges))"))).first()[0]
     edges.unpersist()
-    return ZoneIndex(
-        cells=cells.drop("n_edges"),
-        side=side,
-        edge_entries=int(stats["n"] or 0),
-        cell_count=int(stats["c"] or 0),
-    )
+    return ZoneIndex(cells=cells, side=side, entries=int(entries or 0))
 
 
 def locate_points(
@@ -335,10 +362,7 @@ def locate_points(
     NULL, NaN and infinite coordinates match nothing.
     """
     x, y = F.col(lon), F.col(lat)
-    ok = (
-        x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-        & (F.abs(x) < 1e12) & (F.abs(y) < 1e12)
-    )
+    ok = ~F.isnan(x) & ~F.isnan(y) & (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))
     cx = F.when(ok, _cell(x, index.side))
     cy = F.when(ok, _cell(y, index.side))
     pts = points.withColumn("_cx", cx).withColumn("_cy", cy)

@@ -4,6 +4,7 @@
 * ``zone_centroids`` - planar area and area-weighted centroid per zone.
 * ``service_index`` - grid index of the union of the city-outline pieces; a
   point on an edge two pieces share is inside, one on the outer boundary out.
+  Pieces may overlap, and a long edge may meet several shorter ones.
 * ``locate_order_points`` - the zone of every order-log row, repeats kept.
 """
 
@@ -20,6 +21,7 @@ from geodemand.operators.spatial import (
     geometry_summary,
     locate_points,
     ring_edges,
+    split_at_vertices,
     union_boundary_edges,
     zone_rings,
 )
@@ -39,12 +41,21 @@ def zone_centroids(zones: DataFrame) -> DataFrame:
 
 
 def service_index(outline: DataFrame, side: float | None = DEFAULT_CELL) -> ZoneIndex:
-    """Grid index of the union of all outline pieces (one region, key 0)."""
+    """Grid index of the union of all outline pieces (one region, key 0).
+
+    A point is inside if it is strictly inside a piece, or inside the lines
+    that are left once the edges shared by two pieces are gone. Where a third
+    piece overlaps a shared edge, a point where its own edge crosses is outside.
+    """
     pieces = outline.select(
         F.monotonically_increasing_id().alias("piece"), "geometry"
     )
     edges = ring_edges(zone_rings(pieces, key="piece"))
-    return build_index(union_boundary_edges(edges), side=side)
+    part = F.struct("key", "part").alias("part")
+    alone = edges.select(F.lit(0).cast("bigint").alias("key"), part, "x1", "y1", "x2", "y2")
+    together = union_boundary_edges(split_at_vertices(edges))
+    outer = F.struct(F.lit(-1).cast("bigint").alias("key"), F.lit(-1).alias("part")).alias("part")
+    return build_index(alone.union(together.select("key", outer, "x1", "y1", "x2", "y2")), side=side)
 
 
 def within_service_area(orders: DataFrame, index: ZoneIndex) -> DataFrame:

@@ -155,19 +155,24 @@ def category_indexes(features: DataFrame) -> DataFrame:
     )
 
 
-def holdout_side(seed: int = HOLDOUT_SEED, test_fraction: float = TEST_FRACTION) -> F.Column:
-    """'test' or 'train' from a seeded hash of the row's key.
-
-    The same (neighborhood, event_date) always lands on the same side,
-    whatever the row order or partitioning.
+def with_holdout_side(
+    features: DataFrame, seed: int = HOLDOUT_SEED, test_fraction: float = TEST_FRACTION, name: str = "side"
+) -> DataFrame:
+    """``features`` with 'test' or 'train' in column ``name``, from a seeded hash of the row's key.
+
+    The same rows always land on the same sides, whatever their order or
+    partitioning. The row with the greatest hash always trains and the one with
+    the least always tests, so neither side of a small table is empty.
     """
     h = F.xxhash64(F.lit(seed), F.col("neighborhood"), F.col("event_date"))
     u = F.pmod(h, F.lit(1_000_000)) / F.lit(1_000_000.0)
-    return F.when(u < F.lit(test_fraction), "test").otherwise("train")
+    ends = features.agg(F.min(u).alias("least"), F.max(u).alias("greatest")).first()
+    tested = ((u < F.lit(test_fraction)) | (u == F.lit(ends["least"]))) & (u < F.lit(ends["greatest"]))
+    return features.withColumn(name, F.when(tested, "test").otherwise("train"))
 
 
 def holdout_split(features: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
-    return features.select("neighborhood", "event_date", holdout_side(seed).alias("side"))
+    return with_holdout_side(features, seed).select("neighborhood", "event_date", "side")
 
 
 def regression_metrics(scored: DataFrame, prediction: str, label: str) -> DataFrame:

@@ -11,6 +11,8 @@ The reporting clock ``as_of`` is the close of the order export's period; set
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ DASHBOARD_DISTRICTS = ["03", "07", "50", "None", "DESCONOCIDA"]
 DASHBOARD_START = "2025-02-01"
 DASHBOARD_END = "2025-05-31"
 
-_INDEXES: dict[tuple, ZoneIndex] = {}
+# Grid indexes with the version of the files they were built from.
+_INDEXES: dict[tuple, tuple[tuple, ZoneIndex]] = {}
 
 
 def as_of(spark: SparkSession) -> str:
@@ -46,20 +49,33 @@ def _start(spark: SparkSession) -> None:
     use_utc(spark)
 
 
+def _current_index(
+    spark: SparkSession, key: tuple, table: DataFrame, build: Callable[[DataFrame], ZoneIndex]
+) -> ZoneIndex:
+    """The index of ``table``, built again whenever its files have changed."""
+    files = table.select("_metadata.file_path", "_metadata.file_modification_time").distinct().collect()
+    version = (spark.sparkContext.applicationId, frozenset(files))
+    known, index = _INDEXES.get(key, (None, None))
+    if known != version:
+        if known and known[0] == version[0]:
+            index.cells.unpersist()
+        index = build(table)
+        _INDEXES[key] = (version, index)
+    return index
+
+
 def zones_index(spark: SparkSession, tables_dir: str, side: float | None = DEFAULT_CELL) -> ZoneIndex:
-    """Grid index of the zone table, built once per session and folder."""
-    key = (id(spark), tables_dir, side, "zones")
-    if key not in _INDEXES:
-        _INDEXES[key] = zone_index(src.read_zones(spark, tables_dir), side)
-    return _INDEXES[key]
+    """Grid index of the zone table."""
+    return _current_index(
+        spark, ("zones", tables_dir, side), src.read_zones(spark, tables_dir), lambda t: zone_index(t, side)
+    )
 
 
 def area_index(spark: SparkSession, tables_dir: str, side: float | None = DEFAULT_CELL) -> ZoneIndex:
     """Grid index of the service area (union of the city outline pieces)."""
-    key = (id(spark), tables_dir, side, "area")
-    if key not in _INDEXES:
-        _INDEXES[key] = areas.service_index(src.read_city_outline(spark, tables_dir), side)
-    return _INDEXES[key]
+    return _current_index(
+        spark, ("area", tables_dir, side), src.read_city_outline(spark, tables_dir), lambda t: areas.service_index(t, side)
+    )
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,18 +14,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geodemand.plans.features import LAG_COLUMNS, holdout_side, regression_metrics
+from geodemand.plans.features import LAG_COLUMNS, regression_metrics, with_holdout_side
 
 LABEL = "quantity_products"
 SEED = 666
 # Model names, in the order that breaks ties in held-out error.
 MODEL_NAMES = ["LinearRegression", "RandomForest", "GradientBoostedTrees"]
+# Partitions that models are fitted on: trees draw their samples per partition.
+FIT_PARTITIONS = 32
 
 
 def coding_stages() -> list:
@@ -54,7 +56,7 @@ def coding_stages() -> list:
 
 def regressor(name: str, seed: int = SEED):
     if name == "LinearRegression":
-        return LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction")
+        return LinearRegression(featuresCol="independent", labelCol=LABEL, predictionCol="prediction")
     if name == "RandomForest":
         return RandomForestRegressor(
             featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5, seed=seed
@@ -71,9 +73,38 @@ def labelled(features: DataFrame) -> DataFrame:
     return features.where(F.col(LABEL).isNotNull()).withColumn(LABEL, F.col(LABEL).cast("double"))
 
 
+def in_fixed_order(features: DataFrame) -> DataFrame:
+    """The same rows in the same partitions and order, however they were laid out before."""
+    return features.repartition(FIT_PARTITIONS, "neighborhood", "event_date").sortWithinPartitions(
+        "neighborhood", "event_date"
+    )
+
+
+def independent_inputs(coding: PipelineModel, rows: DataFrame) -> VectorSlicer:
+    """Leave out the inputs that follow from the others.
+
+    If every row has a neighborhood, the neighborhood inputs add up to the
+    intercept, and so do the weekday inputs. Least squares is solved exactly
+    only without one input of each such set; the fitted values stay the same.
+    """
+    first = len(LAG_COLUMNS)
+    dropped = set()
+    for indexer, column in zip(coding.stages[:2], ["neighborhood", "day_number"], strict=True):
+        if rows.where(F.col(column).isNull()).isEmpty():
+            dropped.add(first)
+        first += len(indexer.labels)
+    kept = [i for i in range(first) if i not in dropped]
+    return VectorSlicer(inputCol="features", outputCol="independent", indices=kept)
+
+
 def fit(features: DataFrame, name: str, seed: int = SEED) -> PipelineModel:
     """Fit coding and one regressor on the labelled rows of ``features``."""
-    return Pipeline(stages=coding_stages() + [regressor(name, seed)]).fit(labelled(features))
+    rows = in_fixed_order(labelled(features)).cache()
+    coding = fit_coding(rows)
+    stages = [independent_inputs(coding, rows)] if name == "LinearRegression" else []
+    model = Pipeline(stages=[*stages, regressor(name, seed)]).fit(coding.transform(rows))
+    rows.unpersist()
+    return PipelineModel([*coding.stages, *model.stages])
 
 
 def fit_coding(features: DataFrame) -> PipelineModel:
@@ -103,7 +134,7 @@ class Trained:
 
 def train_demand_models(features: DataFrame, seed: int = SEED) -> Trained:
     """Fit the three regressors on one seeded 80/20 split and pick the lowest test RMSE."""
-    split = features.withColumn("_side", holdout_side(seed)).cache()
+    split = with_holdout_side(features, seed, name="_side").cache()
     train = split.where(F.col("_side") == "train").drop("_side")
     test = split.where(F.col("_side") == "test").drop("_side")
     spark = features.sparkSession

@@ -74,6 +74,13 @@ def test_holdout_is_repeatable_and_near_80_20(spark):
     assert abs(share - 0.2) <= 3 * (0.16 / n) ** 0.5
 
 
+def test_no_side_of_a_small_split_is_empty(spark):
+    for k in range(12):
+        rows = [(f"made-up {k}", D(2025, 1, 1) + dt.timedelta(days=i)) for i in range(10)]
+        df = spark.createDataFrame(rows, "neighborhood STRING, event_date DATE")
+        assert {r["side"] for r in features.holdout_split(df).collect()} == {"train", "test"}
+
+
 def test_metrics_match_definition(spark):
     df = spark.createDataFrame([(1.0, 2), (3.0, 3), (5.0, 7), (None, 4)], "p DOUBLE, y BIGINT")
     df = df.where("p IS NOT NULL")

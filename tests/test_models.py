@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,14 +36,28 @@ def test_linear_residuals_sum_to_zero(spark, rows):
     assert abs(r["s"]) <= 1e-6 * r["t"]
 
 
+def test_linear_fit_is_the_least_squares_projection(spark, rows):
+    table = rows.where(F.col("quantity_products").isNotNull()).toPandas()
+    inputs = pd.get_dummies(table[["neighborhood", "day_number"]], columns=["neighborhood", "day_number"], dtype=float)
+    x = np.column_stack([np.ones(len(table)), inputs, table[["demand_lag_1", "demand_lag_2", "avg_demand_2d"]]])
+    y = table["quantity_products"].to_numpy(float)
+    table["expected"] = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    pred = models.predictions(models.fit(rows, "LinearRegression"), rows).toPandas()
+    both = table.merge(pred, on=["neighborhood", "event_date"])
+    assert len(both) == len(table)
+    np.testing.assert_allclose(both["prediction"], both["expected"], rtol=1e-7, atol=1e-7)
+
+
 def test_forest_and_boosted_laws(spark, rows):
     lab = rows.where(F.col("quantity_products").isNotNull())
     lo, hi, sd = lab.agg(F.min("quantity_products"), F.max("quantity_products"),
                          F.stddev_pop("quantity_products")).first()
     forest = models.predictions(models.fit(rows, "RandomForest"), rows)
     assert forest.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
-    again = models.predictions(models.fit(rows, "RandomForest"), rows)
-    assert forest.orderBy("neighborhood", "event_date").collect() == again.orderBy("neighborhood", "event_date").collect()
+    # Rows that are laid out in another way give the same forest.
+    again = models.predictions(models.fit(rows.repartition(5), "RandomForest"), rows)
+    by_key = lambda p: [r["prediction"] for r in p.orderBy("neighborhood", "event_date").collect()]
+    assert by_key(again) == pytest.approx(by_key(forest), rel=1e-9)
     boosted = models.predictions(models.fit(rows, "GradientBoostedTrees"), rows)
     rmse = features.regression_metrics(boosted, "prediction", "quantity_products").first()["rmse"]
     assert rmse <= sd

@@ -126,6 +126,45 @@ def test_service_area_shared_edge_is_inside(spark):
     assert inside == {0, 1}
 
 
+def test_overlapping_parts_and_empty_zones(spark):
+    z = zones_df(spark, [
+        (1, "D", "two", wkb_multipolygon([[SQUARE], [[(2, 2), (6, 2), (6, 6), (2, 6)]]])),
+        (2, "D", "none", wkb_polygon([])),
+    ])
+    # In both parts, on the first one's edge but inside the second, and outside.
+    assert hits(spark, z, [(3, 3), (4, 3), (5, 1)], 0.5) == {0: 1, 1: 1, 2: None}
+    empty = areas.zone_geometry_summary(z).where("objectid = 2").first()
+    assert tuple(empty) == (2, 1, 0, 0, None, None, None, None)
+    assert tuple(areas.zone_centroids(z).where("objectid = 2").first()) == (2, 0.0, None, None)
+
+
+def test_service_area_of_overlapping_and_unevenly_cut_pieces(spark):
+    boxes = [(0, 0, 2, 2), (2, 0, 3, 1), (2, 1, 3, 2), (0.5, 1.25, 1.75, 3)]
+    outline = spark.createDataFrame(
+        [(str(i), bytearray(wkb_polygon([[(a, b), (c, b), (c, d), (a, d)]]))) for i, (a, b, c, d) in enumerate(boxes[:3])],
+        "dptompio STRING, geometry BINARY",
+    )
+    a, b, c, d = boxes[3]
+    overlap = spark.createDataFrame(
+        [("3", bytearray(wkb_polygon([[(a, b), (c, b), (c, d), (a, d)]])))], outline.schema)
+    pts = spark.createDataFrame(
+        # On the long edge beside each short one, on the corner where all three meet, on the outside, in the overlap.
+        [(0, 2.0, 0.5), (1, 2.0, 1.5), (2, 2.0, 1.0), (3, 2.0, 0.0), (4, 1.5, 1.5), (5, 1.5, 2.5), (6, 1.5, 3.0)],
+        "i INT, longitude DOUBLE, latitude DOUBLE",
+    )
+    inside = lambda o: {r["i"] for r in areas.within_service_area(pts, areas.service_index(o)).collect()}
+    assert inside(outline) == {0, 1, 2, 4}
+    assert inside(outline.union(overlap)) == {0, 1, 2, 4, 5}
+
+
+def test_index_follows_a_corrected_zone_map(spark, scratch):
+    folder = f"{scratch}/corrected_map"
+    for oid in (1, 2):
+        zones_df(spark, [(oid, "D", "n", wkb_polygon([SQUARE]))]).write.mode("overwrite").parquet(f"{folder}/zones.parquet")
+        pts = spark.createDataFrame([(1.0, 1.0)], "longitude DOUBLE, latitude DOUBLE")
+        assert locate_points(pts, jobs.zones_index(spark, folder)).first()["_zone"]["key"] == oid
+
+
 # --- brute force over the real zone table -----------------------------------------
 
 

@@ -476,12 +476,9 @@ def train_demand_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _chosen_model(spark: SparkSession, tables_dir: str, rows: DataFrame):
     """The saved model; trained on ``rows`` first when none is saved yet."""
-    path = model_path(spark, tables_dir)
-    try:
-        return models.load_model(path)
-    except Exception:
+    if not store_for(spark, tables_dir).exists("model_metrics"):  # written right after the model
         _train(spark, tables_dir, rows)
-        return models.load_model(path)
+    return models.load_model(model_path(spark, tables_dir))
 
 
 def _fit_all(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -23,6 +23,10 @@ LANDING_FILE_SCHEMA = T.StructType(
 )
 
 
+# Most files in one micro-batch, so that a first run over a long history is taken in steps.
+FILES_PER_TRIGGER = 10_000
+
+
 def _is_single_file(spark: SparkSession, path: str) -> bool:
     files = spark.read.parquet(path).inputFiles()
     target = path.rstrip("/")
@@ -33,28 +37,25 @@ def stream_parquet_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream the rows of a Parquet table as its files land."""
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):
         parent, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
-def stream_landing_json(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landing_json(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream raw JSON landing files: one row per file with its path, arrival time and text.
 
     The arrival time is the file's modification time.
     """
     reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

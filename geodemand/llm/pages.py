@@ -4,10 +4,15 @@ The first pass decides what it can, from where a block stands (a menu, an
 advert, the article), its length, its share of link text and its share of stop
 words. The second gives each undecided block, mostly a short one, the label of
 the nearest decided neighbours.
+
+A form, or a class name such as "has-sidebar", can stand on a menu as well as on
+the element around the whole page. So these labels are guesses: they don't hold
+for an element that has the article in it.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -26,14 +31,16 @@ STOP_WORDS = frozenset(
 
 #: Elements whose text a reader never sees as such, or that hold controls.
 UNREAD = frozenset(
-    "head script style noscript template svg math iframe object canvas form select textarea button dialog".split()
+    "head title script style noscript template svg math iframe object canvas select textarea button dialog".split()
 )
+#: Elements that may stand in the head; any other one ends it, as does text.
+HEAD_PARTS = frozenset("title meta link base style script noscript template".split())
 #: Elements around an article.
 FRAME = frozenset("nav header footer aside menu".split())
 #: Elements that hold the article.
 MAIN = frozenset("article main".split())
 #: Elements that hold others; only these are tracked as open.
-HOLDERS = frozenset("body div section ul ol dl table tr td th figure details blockquote".split()) | UNREAD | FRAME | MAIN
+HOLDERS = frozenset("body div section form ul ol dl table tr td th figure details blockquote".split()) | UNREAD | FRAME | MAIN
 #: Elements that begin and end a block of text.
 BLOCKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address caption figcaption summary thead tbody tfoot".split())
 #: Words in a class, id or role that tell of text around an article.
@@ -43,6 +50,8 @@ FRAME_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo promotion recommended related replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar widget".split()
 )
+#: A guessed label falls if its element has so many times the article text that stands free.
+MOST = 4
 
 
 @dataclass
@@ -50,6 +59,17 @@ class Block:
     text: str
     linked: int
     place: str  # "frame", "main" or "" where the markup doesn't tell
+    guess: int = 0  # number of the innermost guess it stands in
+
+
+@dataclass
+class Guess:
+    """An element that its name, or being a form, sets apart from the article."""
+
+    around: int  # the guess it stands in
+    place: str
+    named: bool = False  # a whole class, id or role is one of the words
+    article: bool = False  # an article begins in it
 
 
 class BlockParser(HTMLParser):
@@ -58,7 +78,8 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str]] = []  # holders and the place they make
+        self.guesses = [Guess(0, "")]  # the first one stands for the page
+        self.open: list[tuple[str, str, int]] = []  # holders, the place they make and the guess
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -66,13 +87,24 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text and self.place() != "unread":
-            self.blocks.append(Block(text, self.linked, self.place()))
+            self.blocks.append(Block(text, self.linked, self.place(), self.guess()))
         self.parts, self.linked = [], 0
 
     def place(self) -> str:
         return self.open[-1][1] if self.open else ""
 
+    def guess(self) -> int:
+        return self.open[-1][2] if self.open else 0
+
+    def end_head(self, tag: str = "") -> None:
+        """Close a head that has no end tag before ``tag``, or before text."""
+        if tag == "body" and any(t == "head" for t, *_ in self.open):
+            self.handle_endtag("head")
+        elif self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.end_head(tag)
         if tag == "a":
             self.links += 1
         elif tag == "br":
@@ -85,19 +117,35 @@ class BlockParser(HTMLParser):
         if tag in MAIN:  # a menu that was never closed doesn't hold the article
             while self.open and self.open[-1][0] in ("nav", "menu", "ul", "ol"):
                 self.open.pop()
-        around = self.place()
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
+        around, guess = self.place(), self.guess()
         if around in ("unread", "frame"):
             place = around
         elif tag in UNREAD:
             place = "unread"
         elif tag == "header" and around == "main":  # the heading of the article itself
             place = "main"
-        elif tag in FRAME or (tag != "body" and named & FRAME_WORDS):
+        elif tag in FRAME:
             place = "frame"
         else:
             place = "main" if tag in MAIN else around
-        self.open.append((tag, place))
+            guess = self.guessed(tag, attrs)
+        self.open.append((tag, place, guess))
+
+    def guessed(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """The guess that the text of a new element stands in."""
+        guess = self.guess()
+        names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
+        named = not FRAME_WORDS.isdisjoint(names)
+        outermost = tag in MAIN and all(t != "article" for t, *_ in self.open)
+        if tag == "form":
+            self.guesses.append(Guess(guess, "unread"))
+        elif tag != "body" and (named or (not outermost and any(w in FRAME_WORDS for n in names for w in re.split(r"[^a-z]+", n)))):
+            self.guesses.append(Guess(guess, "frame", named))
+        else:
+            if outermost:
+                self.guesses[guess].article = True
+            return guess
+        return len(self.guesses) - 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -105,11 +153,13 @@ class BlockParser(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.links = 0
-        if any(tag == t for t, _ in self.open):
+        if any(tag == t for t, *_ in self.open):
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         self.parts.append(data)
         if self.links:
             self.linked += len(data.strip())
@@ -130,13 +180,50 @@ def decide(block: Block) -> bool | None:
     return stops >= 0.2 or (None if stops >= 0.1 else False)
 
 
+def settle(blocks: list[Block], guesses: list[Guess]) -> list[Block]:
+    """The blocks that can be read, with the place that the guesses leave them.
+
+    A guess falls if an article begins in it and none begins outside all
+    guesses. So does one that has nearly all the article text, unless a whole
+    name says what it is.
+    """
+    if len(guesses) == 1:
+        return blocks
+    own = [0] * len(guesses)
+    for b in blocks:
+        own[b.guess] += len(b.text) if decide(b) else 0
+    whole, inner = own.copy(), [[] for _ in guesses]
+    fallen = [True] + [g.article and not guesses[0].article for g in guesses[1:]]
+    for i in range(len(guesses) - 1, 0, -1):
+        around = guesses[i].around
+        whole[around] += whole[i]
+        inner[around].append(i)
+        fallen[around] |= fallen[i]
+    free = sum(n for n, f in zip(own, fallen, strict=True) if f)
+    waiting = [(-whole[i], i) for i, g in enumerate(guesses) if i and fallen[g.around] and not fallen[i] and not g.named]
+    heapq.heapify(waiting)
+    while waiting and -waiting[0][0] > MOST * free:
+        i = heapq.heappop(waiting)[1]
+        fallen[i] = True
+        free += own[i]
+        for j in inner[i]:
+            if not guesses[j].named:
+                heapq.heappush(waiting, (-whole[j], j))
+    places = [""]
+    for g, f in zip(guesses[1:], fallen[1:], strict=True):
+        places.append(places[g.around] or ("" if f else g.place))
+    for b in blocks:
+        b.place = places[b.guess] or b.place
+    return [b for b in blocks if b.place != "unread"]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none."""
     parser = BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = settle(parser.blocks, parser.guesses)
     labels = [decide(b) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     last = None

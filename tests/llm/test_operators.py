@@ -207,6 +207,11 @@ def test_planes_hold_any_ids():
         ("<article><p>kept<div class='comments'><p>a reader's view</div></article>", "kept"),
         ("<body><form>name</form><p>It is the end of the day and we have to go to the city with all of them.</p><p>Short.</p>", "It is the end of the day and we have to go to the city with all of them.\nShort."),
         ("<script>var a='</p>'</script><article><p>cut off <b>her", "cut off her"),
+        ("<head><title>t</title><body><p>It is the end of the day and we have to go to the city with all of them.</p>", "It is the end of the day and we have to go to the city with all of them."),
+        ("<form><ul class=menu><li>m</ul><h1>Head</h1><p>It is the end of the day and we have to go to the city with all of them.</p></form>", "Head\nIt is the end of the day and we have to go to the city with all of them."),
+        ("<div class='content has-sidebar'><p>It is the end of the day and we have to go to the city with all of them.</p><div class=sidebar>s</div></div>", "It is the end of the day and we have to go to the city with all of them."),
+        ("<form><div class='content has-sidebar'><article>kept</article></div></form>", "kept"),
+        ("<article>kept</article><div class='related-posts'><article>another</article></div>", "kept"),
         ("", ""),
     ],
 )

@@ -1,9 +1,9 @@
 """The main text of web pages: two passes over their text blocks.
 
 The first pass decides what it can, from where a block stands (a menu, an
-advert, the article), its length, its share of link text and its share of stop
-words. The second gives each undecided block, mostly a short one, the label of
-the nearest decided neighbours.
+advert, the article), its length, its share of link text and, in a language with
+a list of them, its share of stop words. The second gives each undecided block,
+mostly a short one, the label of the nearest decided neighbours.
 
 A form, or a class name such as "has-sidebar", can stand on a menu as well as on
 the element around the whole page. So these labels are guesses: they don't hold
@@ -29,6 +29,10 @@ STOP_WORDS = frozenset(
     "al como con de del el es esta las lo los más no para pero por se su una y".split()
 )
 
+#: Scripts written without spaces between words, such as Chinese, Japanese and Thai.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: Words from which a block is long enough to tell by itself.
+LONG = 12
 #: Elements whose text a reader never sees as such, or that hold controls.
 UNREAD = frozenset(
     "head title script style noscript template svg math iframe object canvas select textarea button dialog".split()
@@ -165,22 +169,40 @@ class BlockParser(HTMLParser):
             self.linked += len(data.strip())
 
 
-def decide(block: Block) -> bool | None:
-    """Whether a block belongs to the article; None if it alone doesn't tell."""
+def n_words(text: str) -> int:
+    """Words of a text; two characters count as one where no spaces part them."""
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
+
+
+def n_stops(text: str) -> int:
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in text.lower().split())
+
+
+def stop_words_tell(blocks: list[Block]) -> bool:
+    """Whether the long blocks of a page are in a language of the stop words."""
+    texts = [b.text for b in blocks if b.place == "" and b.linked <= 0.5 * len(b.text) and n_words(b.text) >= LONG]
+    return sum(map(n_stops, texts)) >= 0.2 * sum(map(n_words, texts))
+
+
+def decide(block: Block, by_stops: bool) -> bool | None:
+    """Whether a block belongs to the article; None if it alone doesn't tell.
+
+    Without ``by_stops``, a long block that is not mostly links does.
+    """
     if block.place == "frame":
         return False
-    words = block.text.lower().split()
     if block.linked > 0.5 * len(block.text):
         return None if block.place == "main" else False
     if block.place == "main":
         return True
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if len(words) < 12:
+    words = n_words(block.text)
+    if words < LONG:
         return None
-    return stops >= 0.2 or (None if stops >= 0.1 else False)
+    stops = n_stops(block.text) / words
+    return not by_stops or stops >= 0.2 or (None if stops >= 0.1 else False)
 
 
-def settle(blocks: list[Block], guesses: list[Guess]) -> list[Block]:
+def settle(blocks: list[Block], guesses: list[Guess], by_stops: bool) -> list[Block]:
     """The blocks that can be read, with the place that the guesses leave them.
 
     A guess falls if an article begins in it and none begins outside all
@@ -191,7 +213,7 @@ def settle(blocks: list[Block], guesses: list[Guess]) -> list[Block]:
         return blocks
     own = [0] * len(guesses)
     for b in blocks:
-        own[b.guess] += len(b.text) if decide(b) else 0
+        own[b.guess] += len(b.text) if decide(b, by_stops) else 0
     whole, inner = own.copy(), [[] for _ in guesses]
     fallen = [True] + [g.article and not guesses[0].article for g in guesses[1:]]
     for i in range(len(guesses) - 1, 0, -1):
@@ -223,8 +245,9 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = settle(parser.blocks, parser.guesses)
-    labels = [decide(b) for b in blocks]
+    by_stops = stop_words_tell(parser.blocks)
+    blocks = settle(parser.blocks, parser.guesses, by_stops)
+    labels = [decide(b, by_stops) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     last = None
     for i, label in enumerate(labels):

@@ -212,6 +212,8 @@ def test_planes_hold_any_ids():
         ("<div class='content has-sidebar'><p>It is the end of the day and we have to go to the city with all of them.</p><div class=sidebar>s</div></div>", "It is the end of the day and we have to go to the city with all of them."),
         ("<form><div class='content has-sidebar'><article>kept</article></div></form>", "kept"),
         ("<article>kept</article><div class='related-posts'><article>another</article></div>", "kept"),
+        ("<nav>m</nav><div><h1>Праздник</h1><p>Вечером жители города собрались на главной площади, чтобы вместе отметить праздник и послушать музыку.<p>Коротко.</div>", "Праздник\nВечером жители города собрались на главной площади, чтобы вместе отметить праздник и послушать музыку.\nКоротко."),
+        ("<nav>m</nav><p>今天晚上城市的居民聚集在中央广场一起庆祝节日并且听音乐。", "今天晚上城市的居民聚集在中央广场一起庆祝节日并且听音乐。"),
         ("", ""),
     ],
 )

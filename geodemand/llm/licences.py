@@ -77,6 +77,8 @@ NOTICES: dict[str, list[str]] = {
     "all-rights-reserved": ["Copyright. All rights reserved", "All rights reserved. No part may be reproduced"],
 }
 UNKNOWN = "unknown"
+#: Share of a known notice that makes a paragraph one.
+NOTICE_SHARE = 0.6
 FIELDS = (
     "n_paragraphs long, licences array<string>, "
     "findings array<struct<paragraph: int, family: string, probability: double, notice_share: double>>"
@@ -134,19 +136,22 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int =
     """Fit the classifier on known notices and ordinary paragraphs.
 
     The paragraphs come from ``sample`` texts, those with the smallest hash of
-    their id. Notices are learnt whole, in parts, and with ordinary words
-    around them. The least probability is the highest that any family gets on
-    the held-back half of the ordinary paragraphs, and 0.5 at least.
+    their id, without those that hold a known notice or speak of a licence.
+    Notices are learnt whole, in parts, and with ordinary words around them. The
+    least probability is one that 99 in 100 of the held-back half of the ordinary
+    paragraphs don't exceed for any family, and 0.5 at least.
     """
     ids = docs.select(F.col(id).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).join(F.broadcast(ids), "id")
     chosen = rows.orderBy("id", "text").select("text").limit(sample).collect()
     plain = [p for (t,) in chosen for p in (t or b"").split(b"\n") if p.strip() and b"licen" not in p.lower()]
     families = [UNKNOWN, *NOTICES]
-    known = [(families.index(f), n.encode()) for f, notices in NOTICES.items() for n in notices]
+    known = [(families.index(f), n.encode()) for f, wordings in NOTICES.items() for n in wordings]
     texts = [n for _, n in known]
     words = Words(texts, ALPHANUMERIC, lower=True)
     vocabulary = np.unique(np.concatenate([words.windows(k)[1] for k in (2, 3)]))
+    notices = dense(texts, vocabulary)
+    plain = [p for p, share in zip(plain, notice_shares(dense(plain, vocabulary), notices).max(axis=1), strict=True) if share < NOTICE_SHARE]
     draw = np.random.default_rng(0)
     examples, labels = [], []
     for family, notice in known:
@@ -160,7 +165,7 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int =
     taught, held = plain[::2], plain[1::2]
     x = dense(examples + taught, vocabulary)
     y = np.eye(len(families), dtype=np.float32)[labels + [0] * len(taught)]
-    fitted = Classifier(families, vocabulary, np.zeros((len(families), len(vocabulary) + 1), np.float32), 0.5, dense(texts, vocabulary), np.array([f for f, _ in known]))
+    fitted = Classifier(families, vocabulary, np.zeros((len(families), len(vocabulary) + 1), np.float32), 0.5, notices, np.array([f for f, _ in known]))
     x1 = np.hstack([x, np.ones((len(x), 1), np.float32)])
     speed = np.zeros_like(fitted.weights)
     for _ in range(rounds):
@@ -168,7 +173,8 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int =
         speed = 0.9 * speed - 2.0 * slope
         fitted.weights = fitted.weights + speed
     if held:
-        fitted.least = float(max(0.5, fitted.probabilities(dense(held, vocabulary))[:, 1:].max()))
+        highest = fitted.probabilities(dense(held, vocabulary))[:, 1:].max(axis=1)
+        fitted.least = float(max(0.5, np.quantile(highest, 0.99, method="lower")))
     return fitted
 
 
@@ -180,7 +186,12 @@ def dense(paragraphs: list[bytes], vocabulary: np.ndarray) -> np.ndarray:
     return rows
 
 
-def find_licences(docs: DataFrame, classifier: Classifier, text: str = "text", keep_text: bool = True, notice_share: float = 0.6) -> DataFrame:
+def notice_shares(features: np.ndarray, notices: np.ndarray) -> np.ndarray:
+    """The share of each known notice that each paragraph holds."""
+    return features @ notices.T / np.maximum(notices.sum(axis=1), 1)
+
+
+def find_licences(docs: DataFrame, classifier: Classifier, text: str = "text", keep_text: bool = True, notice_share: float = NOTICE_SHARE) -> DataFrame:
     """``docs`` with the licence notices in each text.
 
     Adds ``n_paragraphs`` (lines), ``licences`` (families found, sorted) and
@@ -196,7 +207,7 @@ def find_licences(docs: DataFrame, classifier: Classifier, text: str = "text", k
         found = paragraph_features(texts, c.vocabulary)
         chance = c.probabilities(found.features)
         family = chance.argmax(axis=1)
-        alike = found.features @ c.notices.T / np.maximum(c.notices.sum(axis=1), 1)
+        alike = notice_shares(found.features, c.notices)
         alike = np.where(c.notice_family == family[:, None], alike, 0).max(axis=1, initial=0)
         sure = (family > 0) & (chance.max(axis=1) >= c.least) & (alike >= notice_share)
         findings: list[list[dict]] = [[] for _ in texts]

@@ -228,6 +228,18 @@ def test_licences(spark, docs):
     assert {r.doc_id: r.licences for r in found.collect()} == {0: ["mit"], 1: ["cc-by-nc", "gpl"], 2: [], 3: []}
 
 
+def test_notices_in_the_sample_are_not_ordinary(spark):
+    notices = {
+        "All rights reserved.": "all-rights-reserved",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    }
+    rows = [(i, f"made up words\n{n}\nmore words") for i, n in enumerate([*notices] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = licences.find_licences(docs, licences.train(docs)).collect()
+    assert [r.licences for r in sorted(found)] == [[f] for f in notices.values()] * 20
+
+
 def test_quality_classifier_on_held_out_texts(spark, none):
     draw = random.Random(2)
     word = lambda: "".join(draw.choice("abcdefg") for _ in range(4))

@@ -1,6 +1,6 @@
 """Find licence notices in texts with a paragraph classifier trained on known notices.
 
-A paragraph is a line. Its features are the word pairs and triples that also
+A paragraph is a line, or some lines that a notice runs across. Its features are the word pairs and triples that also
 stand in some known notice, so most paragraphs have none and cost one lookup.
 A softmax regression names the licence family or says "unknown"; the least
 probability it must reach is calibrated on ordinary paragraphs of the corpus.
@@ -58,6 +58,30 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under the Mozilla Public License 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "epl": [
+        "made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 1.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "Released under the Unlicense",
+        "SPDX-License-Identifier: Unlicense",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty",
+        "Released under the zlib License",
+        "SPDX-License-Identifier: Zlib",
+    ],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
     "cc-by": [
         "Licensed under CC BY 4.0",
         "licensed under a Creative Commons Attribution 4.0 International License",
@@ -70,6 +94,18 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under CC BY-NC 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "cc0": [
         "Released under CC0 1.0 Universal",
         "dedicated the work to the public domain by waiving all of his or her rights",
@@ -89,32 +125,45 @@ FIELDS = (
 class Paragraphs:
     """Vocabulary features of the paragraphs that have any."""
 
-    count: np.ndarray  # paragraphs of each text
+    count: np.ndarray  # lines of each text
     text: np.ndarray  # for each paragraph with features: its text,
-    number: np.ndarray  # its number there,
+    number: np.ndarray  # the number of its first line there,
+    run: np.ndarray  # that of the first line joined with it,
+    joined: np.ndarray  # whether it is all these lines, not one,
     features: np.ndarray  # and one row of flags, one for each vocabulary entry
 
 
 def paragraph_features(texts: list[bytes | None], vocabulary: np.ndarray) -> Paragraphs:
+    """Each line with features, then each run of lines that known word runs cross.
+
+    A line without words ends a run.
+    """
     words = Words(texts, ALPHANUMERIC, lower=True)
     breaks = np.flatnonzero(words.data == ord("\n"))
-    line = np.searchsorted(breaks, words.starts)  # counts on through all texts
     text_of = words.text_of_word()
-    first_line = np.searchsorted(breaks, words.at[:-1])
+    line = np.searchsorted(breaks, words.starts) + text_of  # counts on through all texts
+    bounds = np.searchsorted(breaks, words.at) + np.arange(len(words.at))
+    block = np.cumsum(np.diff(line, prepend=line[:1]) > 1)
     rows, columns = [], []
     for k in (2, 3):
         begins, hashes = words.windows(k)
         at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        known = np.flatnonzero((vocabulary[at] == hashes) & (line[begins] == line[begins + k - 1]))
-        rows.append(begins[known])
+        known = np.flatnonzero((vocabulary[at] == hashes) & (block[begins] == block[begins + k - 1]))
+        rows.append(np.stack([begins[known], begins[known] + k - 1]))
         columns.append(at[known])
-    begins = np.concatenate(rows)
-    key = (text_of[begins] << 40) + line[begins] - first_line[text_of[begins]]
-    paragraphs, row = np.unique(key, return_inverse=True)
-    flags = np.zeros((len(paragraphs), len(vocabulary)), np.float32)
-    flags[row, np.concatenate(columns)] = 1
-    count = np.searchsorted(breaks, words.at[1:]) - first_line + 1
-    return Paragraphs(count, paragraphs >> 40, paragraphs & ((1 << 40) - 1), flags)
+    begins, ends = np.concatenate(rows, axis=1)
+    column, start, end = np.concatenate(columns), line[begins], line[ends]
+    crossed = np.bincount(start + 1, minlength=bounds[-1] + 2) - np.bincount(end + 1, minlength=bounds[-1] + 2)
+    goes_on = np.cumsum(crossed) > 0  # lines joined with the one before
+    run = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(goes_on))))
+    parts = []
+    for joined, chosen, first in ((False, start == end, start), (True, goes_on[start] | goes_on[start + 1], run[start])):
+        paragraphs, at, row = np.unique(first[chosen], return_index=True, return_inverse=True)
+        flags = np.zeros((len(paragraphs), len(vocabulary)), np.float32)
+        flags[row, column[chosen]] = 1
+        text = text_of[begins[chosen][at]]
+        parts.append((text, paragraphs - bounds[text], run[paragraphs] - bounds[text], np.full(len(text), joined), flags))
+    return Paragraphs(np.diff(bounds), *(np.concatenate(p) for p in zip(*parts, strict=True)))
 
 
 @dataclass
@@ -144,14 +193,19 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", sample: int =
     ids = docs.select(F.col(id).alias("id")).orderBy(F.xxhash64("id"), "id").limit(sample)
     rows = docs.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).join(F.broadcast(ids), "id")
     chosen = rows.orderBy("id", "text").select("text").limit(sample).collect()
-    plain = [p for (t,) in chosen for p in (t or b"").split(b"\n") if p.strip() and b"licen" not in p.lower()]
     families = [UNKNOWN, *NOTICES]
     known = [(families.index(f), n.encode()) for f, wordings in NOTICES.items() for n in wordings]
     texts = [n for _, n in known]
     words = Words(texts, ALPHANUMERIC, lower=True)
     vocabulary = np.unique(np.concatenate([words.windows(k)[1] for k in (2, 3)]))
     notices = dense(texts, vocabulary)
-    plain = [p for p, share in zip(plain, notice_shares(dense(plain, vocabulary), notices).max(axis=1), strict=True) if share < NOTICE_SHARE]
+    found = paragraph_features([t for (t,) in chosen], vocabulary)
+    run = list(zip(found.text.tolist(), found.run.tolist(), strict=True))
+    held = notice_shares(found.features, notices).max(axis=1) >= NOTICE_SHARE
+    noticed = {r for r, h in zip(run, held, strict=True) if h}
+    left_out = {(r[0], n) for r, n in zip(run, found.number.tolist(), strict=True) if r in noticed}
+    lines = [((i, n), p) for i, (t,) in enumerate(chosen) for n, p in enumerate((t or b"").split(b"\n"))]
+    plain = [p for at, p in lines if p.strip() and b"licen" not in p.lower() and at not in left_out]
     draw = np.random.default_rng(0)
     examples, labels = [], []
     for family, notice in known:
@@ -195,7 +249,7 @@ def find_licences(docs: DataFrame, classifier: Classifier, text: str = "text", k
     """``docs`` with the licence notices in each text.
 
     Adds ``n_paragraphs`` (lines), ``licences`` (families found, sorted) and
-    ``findings``: paragraph number from 0, family, probability, and the share of
+    ``findings``: number of the first line from 0, family, probability, and the share of
     the closest known notice of that family that the paragraph holds, at least
     ``notice_share``. A null or empty text has no findings; repeated rows are
     read one by one; input columns named like the new ones are replaced.
@@ -210,8 +264,14 @@ def find_licences(docs: DataFrame, classifier: Classifier, text: str = "text", k
         alike = notice_shares(found.features, c.notices)
         alike = np.where(c.notice_family == family[:, None], alike, 0).max(axis=1, initial=0)
         sure = (family > 0) & (chance.max(axis=1) >= c.least) & (alike >= notice_share)
+        sure = np.flatnonzero(sure)
+        # Joined lines count where they hold more of a notice than each of them.
+        runs = {(found.text[i], found.run[i]): alike[i] for i in sure if found.joined[i]}
+        lines = [i for i in sure if not found.joined[i] and alike[i] >= runs.get((found.text[i], found.run[i]), 0)]
+        named = {(found.text[i], found.run[i], family[i]) for i in lines}
+        whole = [i for i in sure if found.joined[i] and (found.text[i], found.run[i], family[i]) not in named]
         findings: list[list[dict]] = [[] for _ in texts]
-        for i in np.flatnonzero(sure):
+        for i in sorted(lines + whole, key=lambda i: found.number[i]):
             findings[found.text[i]].append(
                 {
                     "paragraph": int(found.number[i]),

@@ -240,6 +240,19 @@ def test_notices_in_the_sample_are_not_ordinary(spark):
     assert [r.licences for r in sorted(found)] == [[f] for f in notices.values()] * 20
 
 
+def test_wrapped_and_further_notices(spark, docs):
+    texts = {
+        "words\n# Licensed under the Apache License,\n# Version 2.0": [(1, "apache")],
+        "Licensed under the Apache License,\n\nVersion 2.0": [],
+        "Licensed under CC BY-NC-SA 4.0": [(0, "cc-by-nc-sa")],
+        "Released under the ISC License\nReleased under the Unlicense": [(0, "isc"), (1, "unlicense")],
+        "made available under the terms of the\nEclipse Public License 2.0": [(0, "epl")],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = sorted(licences.find_licences(table, licences.train(docs)).collect())
+    assert [[(f.paragraph, f.family) for f in r.findings] for r in found] == list(texts.values())
+
+
 def test_quality_classifier_on_held_out_texts(spark, none):
     draw = random.Random(2)
     word = lambda: "".join(draw.choice("abcdefg") for _ in range(4))

@@ -43,9 +43,10 @@ class Training:
 def features(texts: list[bytes | None], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all word n-grams of the texts (n is 1 and 2), and where each text's begin.
 
-    A word stands for itself without case, and is marked where its form tells
-    more than its letters: all capitals, trailing or inner signs, a repeat of
-    the word before. So a sign of poor text counts alike in any language.
+    Words count without case; the last one forms a pair with the end of its text.
+    Their forms count too, alone and in pairs: all capitals, trailing or inner
+    signs, a repeat of the word before. So a sign of poor text counts alike in
+    any language.
     """
     words = Words(texts, SPACED, lower=True)
     data, bounds = words.data, np.stack([words.starts, words.ends], 1).ravel()
@@ -62,8 +63,11 @@ def features(texts: list[bytes | None], buckets: int) -> tuple[np.ndarray, np.nd
     after = np.zeros(len(words), np.uint64)
     after[:-1] = np.where(first[1:-1], 0, forms[1:])
     pairs = mix(forms * np.uint64(3) + after)
-    grams = np.stack([words.hashes, forms, pairs], 1).ravel()
-    return (grams % np.uint64(buckets)).astype(np.int64), words.first * 3
+    phrases = mix(words.hashes)
+    begins, hashes = words.windows(2)
+    phrases[begins] = hashes
+    grams = np.stack([words.hashes, phrases, forms, pairs], 1).ravel()
+    return (grams % np.uint64(buckets)).astype(np.int64), words.first * 4
 
 
 def fit_weights(texts: list[bytes | None], labels: np.ndarray, t: Training) -> np.ndarray:

@@ -263,3 +263,21 @@ def test_quality_classifier_on_held_out_texts(spark, none):
     held = quality_classifier.score(table.where("doc_id >= 400"), weights)
     assert held.where((F.col("score") > 0.5).cast("int") != F.col("good")).count() == 0
     assert quality_classifier.score(none, weights).count() == 0
+
+
+def test_quality_classifier_tells_phrases():
+    draw = random.Random(3)
+
+    def text(good: bool) -> bytes:  # the same words; only their order within pairs differs
+        pairs = [("red", "house"), ("old", "tree"), ("new", "road")] * 5
+        draw.shuffle(pairs)
+        return " ".join(f"{a} {b} and" if good else f"{b} {a} and" for a, b in pairs).encode()
+
+    labels = np.arange(400) % 2
+    texts = [text(bool(y)) for y in labels]
+    t = quality_classifier.Training(updates=2000)
+    weights = quality_classifier.fit_weights(texts[:300], labels[:300], t)
+    grams, at = quality_classifier.features(texts[300:], t.buckets)
+    scores = [weights[grams[a:b]].sum() / (b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
+    good = labels[300:] == 1
+    assert min(np.array(scores)[good]) > max(np.array(scores)[~good])

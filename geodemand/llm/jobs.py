@@ -18,6 +18,7 @@ from geodemand.llm import (
     repeats,
     sharding,
     tokens,
+    toxicity,
 )
 from geodemand.session import work_root
 from geodemand.sources.tables import read_table
@@ -25,6 +26,8 @@ from geodemand.sources.tables import read_table
 SHARDS = 16
 #: Texts that score less are rejected.
 LEAST_QUALITY = 0.3
+#: Texts that score this much are taken for toxic.
+LEAST_TOXICITY = 0.3
 
 
 def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,6 +118,23 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, from models of labelled ones.
+
+    A fixed quarter of all ids is never used for training.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, tables, "labels").where(~held_out))
+    return toxicity.score(docs, model, keep_text=False).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
 def group_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are near copies of each other, and the one of each group to keep."""
     return near_duplicates.group_near_duplicates(read_table(spark, tables, "documents"))

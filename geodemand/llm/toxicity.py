@@ -88,7 +88,10 @@ def signed(hashes: np.ndarray) -> pa.Array:
 
 
 def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` (a hash) and ``documents``, the number of texts with it, over all of ``docs``."""
+    """``word`` (a hash) and ``documents``, the number of texts with it, over all of ``docs``.
+
+    A text of more than a megabyte counts once for each megabyte with the word.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
-from geodemand.plans import areas, features, incremental, insights, landing, models, profiles, quality, reports
+from geodemand.plans import areas, features, incremental, insights, landing, layers, models, profiles, quality, reports
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone, zone_index
 from geodemand.plans.orders import orders_from_enriched, timed_orders, zoned_orders
 from geodemand.plans.store import store_for
@@ -450,6 +450,23 @@ def load_dimension_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
+def set_up_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up a new store: declare all layer tables and load the raw ones.
+
+    The tables then read by catalog name, so no job fails because another has
+    not run yet. Returns each table with its columns and rows.
+    """
+    _start(spark)
+    raw = {
+        "bronze_orders": kept_orders(src.read_order_log(spark, tables_dir)).select(*src.ORDER_FIELDS),
+        "bronze_customers": src.read_customers(spark, tables_dir),
+        "bronze_employees": src.read_employees(spark, tables_dir),
+        "bronze_geodata": src.read_zones(spark, tables_dir),
+        "bronze_city_outline": src.read_city_outline(spark, tables_dir),
+    }
+    return layers.set_up(layers.Layers(spark, store_for(spark, tables_dir).path("layers")), raw)
+
+
 # --- demand models -------------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from geodemand.plans import jobs as batch_jobs
 from geodemand.plans.enrich import ENRICHED_COLUMNS, ENRICHED_SCHEMA
+from geodemand.plans.layers import Layers
 from geodemand.plans.store import store_for
 from geodemand.session import use_utc
 from geodemand.sources.landing import EXTRA_FIELDS, ORDER_SCHEMA, RAW_COLUMNS
@@ -24,7 +25,6 @@ from geodemand.streaming.sources import LANDING_FILE_SCHEMA, stream_parquet_tabl
 RAW_SCHEMA = ", ".join(
     f"{c} {ORDER_SCHEMA[c].dataType.simpleString().upper()}" for c in RAW_COLUMNS
 )
-RAW_EVOLVED_SCHEMA = RAW_SCHEMA + ", channel STRING, discount_pct DOUBLE"
 RAW_BATCH_STRUCT = T.StructType(
     [ORDER_SCHEMA[c] for c in RAW_COLUMNS] + [T.StructField(BATCH_COLUMN, T.IntegerType())]
 )
@@ -51,24 +51,30 @@ def ingest_landing_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     raw = _table(spark, tables_dir, "bronze_orders")
     P.ingest_landing(
-        spark, _landing_stream(spark, tables_dir), raw, _checkpoint(spark, tables_dir, "bronze_orders")
+        spark, _landing_stream(spark, tables_dir), raw.write, _checkpoint(spark, tables_dir, "bronze_orders")
     )
     return raw.read(RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def ingest_landing_orders_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """As ``ingest_landing_orders``, also taking the fields newer files add."""
+    """As ``ingest_landing_orders``, also taking the fields newer files add.
+
+    The table starts with the seven order fields. It gets each new column with
+    the first micro-batch that has a value for it.
+    """
     use_utc(spark)
-    raw = _table(spark, tables_dir, "bronze_orders_evolving")
+    name = "bronze_orders_evolving"
+    layers = Layers(spark, store_for(spark, tables_dir).root)
+    layers.declare({name: RAW_SCHEMA})
     P.ingest_landing(
         spark,
         _landing_stream(spark, tables_dir),
-        raw,
-        _checkpoint(spark, tables_dir, "bronze_orders_evolving"),
+        lambda rows, batch_id: layers.write_used_columns(name, rows, batch_id),
+        _checkpoint(spark, tables_dir, name),
         evolving=True,
     )
-    cols = RAW_COLUMNS + [f.name for f in EXTRA_FIELDS.fields]
-    return raw.read(RAW_EVOLVED_SCHEMA).select(*cols)
+    layers.add_columns(name, EXTRA_FIELDS)
+    return layers.read(name)
 
 
 def enrich_orders_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def stream_landing_to_enriched(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     raw = _table(spark, tables_dir, "chain_bronze_orders")
     P.ingest_landing(
-        spark, _landing_stream(spark, tables_dir), raw, _checkpoint(spark, tables_dir, "chain_bronze_orders")
+        spark, _landing_stream(spark, tables_dir), raw.write, _checkpoint(spark, tables_dir, "chain_bronze_orders")
     )
     raw_stream = stream_parquet_table(spark, raw.path, RAW_BATCH_STRUCT)
     out = _table(spark, tables_dir, "chain_silver_orders")

@@ -48,25 +48,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def ingest_landing(
     spark: SparkSession,
     landing: DataFrame,
-    raw: BatchTable,
+    write: Callable[[DataFrame, int], None],
     checkpoint: str,
     evolving: bool = False,
 ) -> None:
-    """Append each order id's first record from newly landed files to ``raw``.
+    """Append each order id's first record from newly landed files to the raw order table.
 
-    With ``evolving`` the fields newer files add (channel, discount_pct) are
-    read too and become new nullable columns of the raw table.
+    ``write`` takes the new rows and number of each micro-batch. With
+    ``evolving`` they also have the fields that newer files add.
     """
     use_rocksdb_state(spark)
-    extra = [f.name for f in EXTRA_FIELDS.fields] if evolving else []
-    records = landing_records(landing, extra=evolving)
-    first = first_copies(records, POSITION, RAW_COLUMNS + extra)
-    cols = RAW_COLUMNS + extra
-
-    def sink(rows: DataFrame, batch_id: int) -> None:
-        raw.write(rows.select(*cols), batch_id)
-
-    run_to_completion(first, checkpoint, sink)
+    cols = RAW_COLUMNS + ([f.name for f in EXTRA_FIELDS.fields] if evolving else [])
+    first = first_copies(landing_records(landing, extra=evolving), POSITION, cols)
+    run_to_completion(first, checkpoint, lambda rows, batch_id: write(rows.select(*cols), batch_id))
 
 
 # --- order log to the enriched-orders table ------------------------------------

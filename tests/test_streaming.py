@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geodemand.operators.dedup import kept_orders
 from geodemand.plans import jobs, landing, reports
 from geodemand.plans.orders import timed_orders
-from geodemand.plans.store import Store
+from geodemand.plans.store import Store, store_for
 from geodemand.sources import landing as landing_src
 from geodemand.streaming import jobs as streams
 from geodemand.streaming import pipelines as P
@@ -46,6 +46,23 @@ def test_evolving_ingest_reads_new_fields(spark, tables_dir):
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
+def test_live_table_gains_columns_when_files_have_them(spark, tmp_path):
+    columns = "file_name STRING, arrived_at STRING, body STRING"
+
+    def land(number, *bodies):  # made-up orders
+        files = [(f"{number}-{i}.json", f"2025-06-{10 + number} 00:00:00", b) for i, b in enumerate(bodies)]
+        rows = spark.createDataFrame(files, columns).withColumn("arrived_at", F.to_timestamp("arrived_at"))
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/order_files.parquet")
+        return {r.order_id: (r.channel, r.discount_pct) for r in streams.ingest_landing_orders_evolving(spark, str(tmp_path)).collect()}
+
+    files = f"{store_for(spark, str(tmp_path)).path('bronze_orders_evolving')}/batch_id=0"
+    assert land(0, '{"order_id": "a"}', '{"order_id": "b", "channel": null}') == {"a": (None, None), "b": (None, None)}
+    assert len(spark.read.parquet(files).columns) == 7
+    expected = {"a": (None, None), "b": (None, None), "c": ("app", None)}
+    assert land(1, '{"order_id": "a", "channel": "web"}', '{"order_id": "c", "channel": "app"}') == expected
+    assert land(2, '{"order_id": "d", "discount_pct": 5}') == expected | {"d": (None, 5.0)}
+
+
 def test_enrich_incremental_equals_batch(spark, tables_dir):
     got = streams.enrich_orders_incremental(spark, tables_dir)
     expected = jobs.enriched_orders(spark, tables_dir)
@@ -167,12 +184,12 @@ def test_raw_json_landing_folder_ingests_once(spark):
         f.write('{"order_id": "o2", "quantity_products": 7}\n{"order_id": "o1", "quantity_products": 9}\n\n')
     raw = BatchTable(spark, f"{work}/raw")
     ckpt = f"{work}/ckpt"
-    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw, ckpt)
+    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw.write, ckpt)
     first = {r["order_id"]: r["quantity_products"] for r in raw.read().collect()}
     assert set(first) == {"o1", "o2"}
     with open(f"{landing_dir}/c.json", "w") as f:
         f.write('{"order_id": "o3", "quantity_products": 1}\n{"order_id": "o2", "quantity_products": 8}\n')
-    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw, ckpt)
+    P.ingest_landing(spark, stream_landing_json(spark, landing_dir), raw.write, ckpt)
     second = {r["order_id"]: r["quantity_products"] for r in raw.read().collect()}
     assert second == {**first, "o3": 1}
     assert raw.read().count() == 3

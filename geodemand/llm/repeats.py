@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from geodemand.llm.ranges import range_bucket
+from geodemand.llm.ranges import byte_ranges
 from geodemand.llm.words import CHUNK_BYTES, Words, covered, totals
 
 #: Bytes of text in one range; its windows must fit into one task.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 6 << 20
+#: Ranges for each part of the hashes. A part holds a few million of them.
+RANGES_PER_PART = 4
 SENT = "part int, range int, n long, planes binary"
 
 
@@ -123,21 +125,21 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", k: i
     """
     new = "n_words long, n_removed long" + (", kept_sha256 string" if digest else "")
     added = T.StructType.fromDDL(new)
-    names = {f.name for f in added} | ({text} if digest else set())
-    rest = [f for f in docs.schema if f.name not in names]
+    names = {f.name.lower() for f in added} | ({text.lower()} if digest else set())
+    rest = [f for f in docs.schema if f.name.lower() not in names]
     schema = T.StructType(rest + list(added))
     arrow = to_arrow_schema(schema)
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    ranges = 1 + size // RANGE_BYTES
     carried = docs.select(
         *(docs[f"`{f.name}`"] for f in rest if f.name != text),
         docs[f"`{id}`"].alias("__id"),
         docs[f"`{text}`"].cast("binary").alias("__text"),
     )
-    placed = range_bucket(carried, "__id", ranges, "__range").withColumn(
-        "__range", F.when(F.col("__id").isNull(), F.pmod(F.xxhash64("__text"), F.lit(ranges)).cast("int")).otherwise(F.col("__range"))
-    )
-    bounds = [((i << 64) // ranges) for i in range(1, ranges)]
+    placed, ranges = byte_ranges(carried, "__id", "__text", RANGE_BYTES, "__range")
+    # Rows without an id take no part, so they may be dealt out anywhere.
+    anywhere = F.floor(F.rand(1) * ranges).cast("int")
+    placed = placed.withColumn("__range", F.when(F.col("__id").isNull(), anywhere).otherwise(F.col("__range")))
+    parts = 1 + ranges // RANGES_PER_PART
+    bounds = [((i << 64) // parts) for i in range(1, parts)]
 
     def send(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         hashes = Range(table, k).distinct

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from geodemand.llm.ranges import range_bucket
+from geodemand.llm.ranges import byte_ranges
 from geodemand.llm.words import with_columns
 
 BLOCK = 4096
@@ -155,9 +155,7 @@ def write_tokens(
     with equal ids all stay, in order of their tokens.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
-    placed = range_bucket(rows, "id", parts, "part")
+    placed, parts = byte_ranges(rows, "id", "text", PART_BYTES, "part")
     encoded = with_token_ids(placed, "text", vocabulary, end_id)
     ordered = encoded.repartition(parts, "part").sortWithinPartitions("part", "id", "planes")
 
@@ -208,7 +206,8 @@ def read_tokens(spark: SparkSession, path: str, per_document: Callable[[np.ndarr
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):  # one chunk at a time, for memory
+                row = batch.slice(i, 1).to_pylist()[0]
                 ids = from_planes([expand(row[f"plane{i}"]) for i in range(4)])
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]

@@ -75,7 +75,9 @@ def by_text(found, *columns):
     return collections.Counter(tuple(r[c] for c in columns) for r in found.collect())
 
 
-def test_repeated_passages(docs, rows, none):
+@pytest.mark.parametrize("range_bytes", [repeats.RANGE_BYTES, 700])
+def test_repeated_passages(docs, rows, none, monkeypatch, range_bytes):
+    monkeypatch.setattr(repeats, "RANGE_BYTES", range_bytes)
     first: dict[tuple, int] = {}
     for i, text, *_ in rows:
         words = re.findall(SPACED, text or "")
@@ -178,7 +180,9 @@ def test_packing_places_every_token_once(spark, none):
     assert packing.pack_sequences(none, "bin").count() == 0
 
 
-def test_token_files_round_trip(spark, docs, rows, none, tmp_path):
+@pytest.mark.parametrize("part_bytes", [tokens.PART_BYTES, 900])
+def test_token_files_round_trip(spark, docs, rows, none, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(tokens, "PART_BYTES", part_bytes)
     from tokenizers import Tokenizer
 
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

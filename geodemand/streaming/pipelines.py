@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geodemand.functions.expressions import ratio_half_up
-from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import ZoneIndex
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone
 from geodemand.plans.landing import POSITION
 from geodemand.plans.reports import unresolved
 from geodemand.sources.landing import EXTRA_FIELDS, RAW_COLUMNS, landing_records
-from geodemand.sources.tables import ORDER_FIELDS, read_if_written
+from geodemand.sources.tables import ORDER_FIELDS
 from geodemand.functions.expressions import parse_event_time
-from geodemand.streaming.dedup import BATCH_COLUMN, BatchTable, first_copies, run_to_completion
+from geodemand.streaming.dedup import BatchTable, first_copies, run_to_completion
+from geodemand.streaming.expiring import drop_recent_repeats
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER_POSITION = ("arrived_at", "file_name")
@@ -181,38 +181,19 @@ def employee_totals_view(deltas: DataFrame) -> DataFrame:
 # --- bounded-state deduplication ------------------------------------------------
 
 
-def dedup_bounded(orders: DataFrame, out: BatchTable, checkpoint: str, days: int = 7) -> None:
+def dedup_bounded(orders: DataFrame, out: BatchTable, checkpoint: str, days: float = 7, buckets: int = 64) -> None:
     """Append each order unless a copy of its id that arrived within ``days`` is already out.
 
-    A watermark would drop every row that arrives late, also the first of its
-    id. So the state is the output itself: each micro-batch looks up only the
-    ids that arrived within ``days`` of its own rows. A copy that arrives
-    later than that passes as new, and no id is ever lost.
+    A copy that arrives later than that passes as new, and no id is ever lost.
     """
-    span = F.expr(f"INTERVAL {int(days)} DAYS")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = kept_orders(batch, keep_arrival=True)
-        # A replayed micro-batch replaces its own rows, so it must not find them here.
-        earlier = read_if_written(batch.sparkSession, out.path)
-        if earlier is not None and batch_id > 0:
-            seen = range_of_arrivals(earlier.where(F.col(BATCH_COLUMN) < batch_id), batch, span)
-            near = seen["seen_at"].between(F.col("arrived_at") - span, F.col("arrived_at") + span)
-            new = new.join(seen, new["order_id"].eqNullSafe(seen["seen_id"]) & near, "left_anti")
-        out.write(new.select(*ORDER_FIELDS, "file_name", "arrived_at"), batch_id)
-
+    use_rocksdb_state(orders.sparkSession)
+    fields = orders.select(*ORDER_FIELDS, "file_name", "arrived_at")
     (
-        orders.writeStream.foreachBatch(sink)
+        drop_recent_repeats(fields, days, buckets)
+        .writeStream.outputMode("append")
+        .foreachBatch(out.write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-
-
-def range_of_arrivals(written: DataFrame, batch: DataFrame, span: F.Column) -> DataFrame:
-    """Ids and arrival times of the written orders that a copy in ``batch`` could repeat."""
-    bounds = batch.agg((F.min("arrived_at") - span).alias("least"), (F.max("arrived_at") + span).alias("most")).first()
-    return written.where(F.col("arrived_at").between(F.lit(bounds["least"]), F.lit(bounds["most"]))).select(
-        F.col("order_id").alias("seen_id"), F.col("arrived_at").alias("seen_at")
-    )

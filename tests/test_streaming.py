@@ -15,6 +15,7 @@ from geodemand.sources import landing as landing_src
 from geodemand.streaming import jobs as streams
 from geodemand.streaming import pipelines as P
 from geodemand.streaming.dedup import BatchTable
+from geodemand.streaming.expiring import first_within
 from geodemand.streaming.sources import stream_parquet_table
 
 from helpers import as_bag
@@ -145,6 +146,36 @@ def test_bounded_dedup_keeps_every_id_when_later_arrivals_come_first(spark, tabl
     assert copies.where(apart <= 7 * 86400).isEmpty()
 
 
+def test_bounded_dedup_does_not_depend_on_batches(spark, tables_dir):
+    """One batch, one file a batch and a plain loop over all orders give the same rows."""
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed.repartitionByRange(5, "arrived_at").write.parquet(f"{work}/all")
+    found = []
+    for files in (100, 1):
+        out = BatchTable(spark, f"{work}/out{files}")
+        if files > 1:
+            P.dedup_bounded(stream_parquet_table(spark, f"{work}/all", feed.schema), out, f"{work}/checkpoint{files}")
+        else:  # files land one by one, in order of arrival
+            for part in sorted(spark.read.parquet(f"{work}/all").select("_metadata.file_path").distinct().toPandas()["file_path"]):
+                spark.read.parquet(part).write.mode("append").parquet(f"{work}/landed")
+                P.dedup_bounded(stream_parquet_table(spark, f"{work}/landed", feed.schema), out, f"{work}/checkpoint{files}")
+        found.append(as_bag(out.read().select("order_id", "file_name", "latitude", "quantity_products").collect()))
+    last, expected = {}, []
+    for r in sorted(feed.collect(), key=lambda r: (r.arrived_at, r.file_name)):
+        if r.order_id not in last or (r.arrived_at - last[r.order_id]).total_seconds() > 7 * 86400:
+            last[r.order_id] = r.arrived_at
+            expected.append((r.order_id, r.file_name, r.latitude, r.quantity_products))
+    assert found[0] == found[1] == as_bag(expected)
+
+
+def test_ids_leave_the_state_after_the_delay():
+    passed, known = first_within([("a", 0), ("a", 5), (None, 6), (None, 7), ("b", 8)], {}, 10)
+    assert passed == [True, False, True, False, True] and set(known) == {"a", None, "b"}
+    passed, known = first_within([("a", 11), ("c", 100)], known, 10)
+    assert passed == [True, True] and known == {"c": 100}
+
+
 def test_an_emptied_running_report_is_filled_anew(spark, tables_dir):
     """Two runs over a growing log, then the table is emptied and the stream runs again."""
     feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")

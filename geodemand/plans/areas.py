@@ -5,6 +5,7 @@
 * ``service_index`` - grid index of the union of the city-outline pieces; a
   point on an edge two pieces share is inside, one on the outer boundary out.
   Pieces may overlap, and a long edge may meet several shorter ones.
+* ``suggest_zones`` - the nearest labelled zone of points that have no district.
 * ``locate_order_points`` - the zone of every order-log row, repeats kept.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geodemand.operators.nearest import nearest_polygon
 from geodemand.operators.spatial import (
     DEFAULT_CELL,
     ZoneIndex,
@@ -64,6 +66,26 @@ def within_service_area(orders: DataFrame, index: ZoneIndex) -> DataFrame:
     return located.where(F.col("_area").isNotNull()).drop("_area")
 
 
+def suggest_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """The nearest zone with a known district for each point, with its labels and distance.
+
+    A point in no zone, or in one without a district, still belongs to the
+    demand of the place where it lies.
+    """
+    labelled = zones.where(F.col("identificacion").isNotNull())
+    edges = ring_edges(zone_rings(labelled)).persist()
+    located = locate_points(points, build_index(edges), hit="_holds").withColumn("_inside", F.col("_holds.key")).drop("_holds")
+    nearest = nearest_polygon(located, edges, "_inside").drop("_inside")
+    labels = labelled.select(
+        F.col("objectid").cast("bigint").alias("key"),
+        F.col("identificacion").alias("district"),
+        F.col("nombre").alias("neighborhood"),
+    )
+    return nearest.join(labels, "key", "left").select(
+        *points.columns, F.col("key").alias("objectid"), "district", "neighborhood", "distance"
+    )
+
+
 def locate_order_points(feed: DataFrame, index: ZoneIndex) -> DataFrame:
     """Zone ``objectid`` of every order-log row (NULL when no zone contains it)."""
     rows = feed.select("file_name", "order_id", "latitude", "longitude")

@@ -1,12 +1,13 @@
 """Daily incremental merges: profiles and daily reports kept current as orders land.
 
 The first run loads the order log rows that arrived before a cut-off and then
-merges the later ones. Every further run reads the log again from the start of
-the last arrival day it has merged, so orders that land after that day's run
-are merged by the next. A run's *new orders* are the earliest copy per order
-id, minus the ids earlier runs took (NULL counts as one id), so a late copy of
-a counted order, or a day read twice, changes nothing. Missed days are merged
-in one pass: the earliest copy of an id is the one its own day would have taken.
+merges the later ones. Every further run reads those arrival days whose number
+of rows has changed since, also past ones: orders may reach the log long after
+they arrived. On a log partitioned by arrival day it reads only their folders.
+A run's *new orders* are the earliest copy per order id, minus the ids earlier
+runs took (NULL counts as one id), so a late copy of a counted order, or a day
+read twice, changes nothing. Missed days are merged in one pass: the earliest
+copy of an id is the one its own day would have taken.
 
 Runs are numbered, and each writes only its own folders, with overwrite:
 
@@ -17,7 +18,7 @@ Runs are numbered, and each writes only its own folders, with overwrite:
 * daily report deltas ``deltas/merge_run=R`` and, from them, only the
   ``approved_date`` partitions the run's new orders touch (dynamic partition
   overwrite);
-* ``runs/merge_run=R`` - the last arrival day read, written last.
+* ``runs/merge_run=R`` - the rows read of each arrival day, written last.
 
 A run that fails leaves no ``runs`` entry; the next one takes its number and
 replaces what it wrote.
@@ -25,6 +26,7 @@ replaces what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from geodemand.functions.expressions import parse_event_time, ratio_half_up
 from geodemand.operators.dedup import kept_orders
+from geodemand.plans.arrival_log import DAY, arrival_day
 from geodemand.plans.store import Store
 from geodemand.sources.tables import read_if_written
 
@@ -51,26 +54,34 @@ class DailyMerge:
         folder = self.store.path(f"{self.name}/{part}")
         return folder if run is None else f"{folder}/{RUN}={run}"
 
-    def last_run(self) -> tuple[int, str | None]:
-        """Number of the last finished run (0: none) and the last arrival day it read."""
+    def last_run(self) -> int:
+        """Number of the last finished run; 0 if there is none."""
         runs = read_if_written(self.spark, self.path("runs"))
-        last = None if runs is None else runs.orderBy(F.desc(RUN)).first()
-        return (0, None) if last is None else (last[RUN], last["last_day"])
+        return 0 if runs is None else runs.agg(F.max(RUN)).first()[0]
+
+    def _due(self, feed: DataFrame) -> list[list[dt.date]]:
+        """The arrival days to read, for each run that is due."""
+        now = feed.groupBy(DAY).agg(F.count(F.lit(1)).alias("n"))
+        done = self.last_run()
+        if done:
+            before = self.spark.read.parquet(self.path("runs", done)).withColumnRenamed("n", "had")
+            now = now.join(before, DAY, "left").where("had IS NULL OR had <> n")
+        days = [r[DAY] for r in now.orderBy(DAY).collect()]
+        if done:
+            return [days]
+        start = dt.date.fromisoformat(self.cutoff)
+        return [[d for d in days if d < start], [d for d in days if d >= start]]
 
     def new_orders(self, feed: DataFrame, columns: list[str]) -> Iterator[tuple[int, DataFrame]]:
         """The number and new orders of each run that is due; a run ends when the next is asked for."""
-        _, last_day = self.last_run()
-        arrived = F.col("arrived_at")
-        if last_day is None:
-            start = F.to_timestamp(F.lit(self.cutoff))
-            parts = [feed.where(arrived < start), feed.where(arrived >= start)]
-        else:
-            # A bound on arrived_at itself reaches the Parquet scan, so an order
-            # log kept roughly in arrival order skips the row groups of merged days.
-            parts = [feed.where(arrived >= F.to_timestamp(F.lit(last_day)))]
-        for rows in parts:
-            done, _ = self.last_run()
+        if DAY not in feed.columns:
+            feed = feed.withColumn(DAY, arrival_day())
+        for days in self._due(feed):
+            if not days:
+                continue
+            done = self.last_run()
             run = done + 1
+            rows = feed.where(F.col(DAY).isin(days))
             kept = kept_orders(rows, ["order_id", *columns])
             if done:
                 seen = self.spark.read.parquet(self.path("seen_ids")).where(F.col(RUN) <= done)
@@ -80,8 +91,10 @@ class DailyMerge:
                 continue
             new.select("order_id").write.mode("overwrite").parquet(self.path("seen_ids", run))
             yield run, new
-            last = rows.agg(F.max(F.to_date("arrived_at")).cast("string").alias("last_day"))
-            last.write.mode("overwrite").parquet(self.path("runs", run))
+            read = rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n"))
+            if done:
+                read = read.union(self.spark.read.parquet(self.path("runs", done)).where(~F.col(DAY).isin(days)))
+            read.write.mode("overwrite").parquet(self.path("runs", run))
 
 
 # --- profiles ---------------------------------------------------------------------
@@ -134,7 +147,7 @@ def upsert_profiles(
         if run > 1:
             stats = combine_stats(spark.read.parquet(merge.path("stats", run - 1)), stats)
         stats.write.mode("overwrite").parquet(merge.path("stats", run))
-    last, _ = merge.last_run()
+    last = merge.last_run()
     stats = spark.read.parquet(merge.path("stats", last)) if last else spark.createDataFrame([], STATS_SCHEMA)
     return store.overwrite(finish(stats), name)
 

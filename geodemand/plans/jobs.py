@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import DEFAULT_CELL, ZoneIndex
-from geodemand.plans import areas, features, incremental, insights, landing, layers, models, profiles, quality, reports
+from geodemand.plans import areas, arrival_log, features, incremental, insights, landing, layers, models, profiles, quality, reports
 from geodemand.plans.enrich import ENRICHED_COLUMNS, enrich, with_zone, zone_index
 from geodemand.plans.orders import orders_from_enriched, timed_orders, zoned_orders
 from geodemand.plans.store import store_for
@@ -146,6 +146,13 @@ def unresolved_order_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resolve_orders_to_nearest_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A district for each unresolved order inside the city: that of the nearest labelled zone."""
+    points = unresolved_order_points(spark, tables_dir).select("order_id", "latitude", "longitude")
+    in_city = areas.within_service_area(points, area_index(spark, tables_dir))
+    return areas.suggest_zones(in_city, src.read_zones(spark, tables_dir))
+
+
 # --- quality ----------------------------------------------------------------
 
 
@@ -566,12 +573,25 @@ def time_split_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 INCREMENTAL_CUTOFF = "2025-06-01"
 
 
+def _log_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order log partitioned by arrival day, brought up to date with the export."""
+    path = store_for(spark, tables_dir).path("order_log_by_day")
+    arrival_log.follow(spark, src.read_order_log(spark, tables_dir), path)
+    return arrival_log.read_days(spark, path)
+
+
+def partition_order_log_by_arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the order log by UTC arrival day; returns rows, ids and arrivals of each day."""
+    _start(spark)
+    return arrival_log.day_summary(_log_by_day(spark, tables_dir))
+
+
 def upsert_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer profiles kept current by merging each arrival day's new orders."""
     _start(spark)
     customers = src.read_customers(spark, tables_dir)
     return incremental.upsert_profiles(
-        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "silver_customers_merged",
+        spark, _log_by_day(spark, tables_dir), store_for(spark, tables_dir), "silver_customers_merged",
         "customer_id", INCREMENTAL_CUTOFF,
         lambda stats: profiles.customer_rows(stats, customers, as_of(spark)),
     )
@@ -582,7 +602,7 @@ def upsert_employee_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     _start(spark)
     employees = src.read_employees(spark, tables_dir)
     return incremental.upsert_profiles(
-        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "silver_employees_merged",
+        spark, _log_by_day(spark, tables_dir), store_for(spark, tables_dir), "silver_employees_merged",
         "employee_id", INCREMENTAL_CUTOFF,
         lambda stats: profiles.employee_rows(stats, employees, as_of(spark)),
     )
@@ -593,7 +613,7 @@ def refresh_daily_reports_for_late_orders(spark: SparkSession, tables_dir: str)
     _start(spark)
     index = zones_index(spark, tables_dir)
     return incremental.refresh_daily_reports(
-        spark, _feed(spark, tables_dir), store_for(spark, tables_dir), "gold_daily_reports",
+        spark, _log_by_day(spark, tables_dir), store_for(spark, tables_dir), "gold_daily_reports",
         INCREMENTAL_CUTOFF, lambda new: with_zone(new, index),
     )
 

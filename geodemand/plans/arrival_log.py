@@ -21,22 +21,23 @@ def arrival_day() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / 86_400_000_000).cast("int"))
 
 
-def write_days(rows: DataFrame, path: str) -> None:
-    """Replace the days that ``rows`` arrived on; the rows must be all that those days have.
+def write_days(rows: DataFrame, path: str, all_days: bool = False) -> None:
+    """Replace the days that ``rows`` arrived on, or ``all_days``; the rows must be all that those days have.
 
     A day is split over as many files as its rows need, so a busy day does not
-    go through one task.
+    go through one task. Rows without a column ``arrived_at`` share one day.
     """
-    dated = rows.withColumn(DAY, arrival_day())
+    dated = rows.withColumn(DAY, arrival_day() if "arrived_at" in rows.columns else F.lit(None).cast("date"))
     files = dated.groupBy(DAY).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("_files"))
-    part = F.pmod(F.xxhash64("file_name", "order_id", "arrived_at"), F.col("_files"))
+    files = files.withColumnRenamed(DAY, "_day")
     (
-        dated.join(F.broadcast(files), DAY, "left")
-        .withColumn("_part", F.coalesce(part, F.lit(0)))
+        dated.join(F.broadcast(files), F.col(DAY).eqNullSafe(F.col("_day")))
+        .drop("_day")
+        .withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
         .repartition(DAY, "_part")
         .drop("_files", "_part")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if all_days else "dynamic")
         .partitionBy(DAY)
         .parquet(path)
     )

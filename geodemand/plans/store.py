@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geodemand.session import work_root
 from geodemand.sources.tables import read_if_written
+from geodemand.streaming.dedup import BatchTable
 
 DATABASE = "geodemand"
 
@@ -52,7 +53,9 @@ class Store:
         """
         generation = self.spark.createDataFrame([(self._generation(name) + 1,)], "generation INT")
         generation.write.mode("overwrite").parquet(self.path(f"_generations/{name}"))
-        return self.overwrite(self.spark.createDataFrame([], self.read(name).schema), name)
+        emptied = self.overwrite(self.spark.createDataFrame([], self.read(name).schema), name)
+        BatchTable(self.spark, self.path(name)).forget_copies()
+        return emptied
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

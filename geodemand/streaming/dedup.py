@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geodemand.plans.arrival_log import DAY, write_days
 from geodemand.sources.tables import read_if_written
 
 BATCH_COLUMN = "batch_id"
@@ -74,11 +75,20 @@ def run_to_completion(
 
 
 class BatchTable:
-    """A Parquet table written one micro-batch folder at a time."""
+    """A Parquet table written one micro-batch folder at a time.
+
+    ``compact`` copies the rows of many small batches into few files beside the
+    table. A last small file lists what was copied, so a reader takes each batch
+    either from its own folder or from the copy, never from both, and a copy
+    that was stopped half-way counts for nothing. Batch folders stay as they
+    are: a stream that reads them meets no row again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._copies = f"{self.path}.compacted"
+        self._copied = f"{self.path}.compactions"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
@@ -86,10 +96,48 @@ class BatchTable:
     def exists(self) -> bool:
         return read_if_written(self.spark, self.path) is not None
 
+    def _batches(self) -> DataFrame:
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+
+    def _last_copied(self) -> tuple[list[int], int | None]:
+        """The finished copies, each named by its last batch, and the last of them."""
+        found = read_if_written(self.spark, self._copied)
+        copies = [] if found is None else sorted(r[0] for r in found.select("upto").distinct().collect())
+        return copies, copies[-1] if copies else None
+
+    def compact(self, last_batch: int | None = None) -> int:
+        """Copy the batches since the last compaction into few files; return how many batches those were.
+
+        ``last_batch`` is the last one that is wholly written; leave it out only
+        when no stream is writing. Rows with an ``arrived_at`` are kept apart by
+        UTC arrival day.
+        """
+        _, done = self._last_copied()
+        new = self._batches()
+        for bound, keep in ((done, F.col(BATCH_COLUMN) > done), (last_batch, F.col(BATCH_COLUMN) <= last_batch)):
+            new = new if bound is None else new.where(keep)
+        found = new.agg(F.count_distinct(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
+        if found[0]:
+            write_days(new.drop(BATCH_COLUMN), f"{self._copies}/upto={found[1]}", all_days=True)
+            mark = self.spark.createDataFrame([(found[0],)], "batches BIGINT").coalesce(1)
+            mark.write.mode("overwrite").parquet(f"{self._copied}/upto={found[1]}")
+        return found[0]
+
+    def forget_copies(self) -> None:
+        """Read batches from their own folders again, as when the table starts anew."""
+        if self._last_copied()[0]:
+            self.spark.createDataFrame([], "upto INT, batches BIGINT").write.mode("overwrite").parquet(self._copied)
+
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows; columns added by later batches read as NULL in earlier ones."""
         if not self.exists():
             if schema is None:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path).drop(BATCH_COLUMN)
+        copies, done = self._last_copied()
+        batches = self._batches()
+        if done is None:
+            return batches.drop(BATCH_COLUMN)
+        copied = self.spark.read.option("mergeSchema", "true").parquet(self._copies).where(F.col("upto").isin(copies))
+        rest = batches.where(F.col(BATCH_COLUMN) > done).drop(BATCH_COLUMN)
+        return copied.drop("upto", DAY).unionByName(rest, allowMissingColumns=True)

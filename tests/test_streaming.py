@@ -192,6 +192,7 @@ def test_an_emptied_running_report_is_filled_anew(spark, tables_dir):
         feed.where(part).write.mode("append").parquet(f"{root}/log")
         run()
     columns = deltas.read().columns
+    deltas.compact()
     store.empty("deltas")
     assert deltas.read().columns == columns and deltas.read().count() == 0
     run()
@@ -224,3 +225,24 @@ def test_raw_json_landing_folder_ingests_once(spark):
     second = {r["order_id"]: r["quantity_products"] for r in raw.read().collect()}
     assert second == {**first, "o3": 1}
     assert raw.read().count() == 3
+
+
+def test_compaction_keeps_every_row_once(spark, tables_dir, tmp_path):
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    table = BatchTable(spark, f"{tmp_path}/log")
+    part = lambda i: feed.where(F.pmod(F.crc32("file_name"), F.lit(6)) == i)
+    files = lambda rows: rows.select(F.input_file_name().alias("f")).distinct().count()
+    for i in range(4):
+        table.write(part(i).repartition(20), i)
+    before = files(table.read())
+    assert table.compact(last_batch=2) == 3 and table.compact(last_batch=2) == 0
+    assert as_bag(table.read().select(feed.columns).collect()) == as_bag(feed.where(F.pmod(F.crc32("file_name"), F.lit(6)) < 4).collect())
+    table.write(part(4).withColumn("channel", F.lit("app")), 4)
+    part(0).write.parquet(f"{table.path}.compacted/upto=9/arrival_day=2025-01-01")  # a copy that never finished
+    table.write(part(5), 5)
+    for _ in range(2):
+        assert as_bag(table.read().select(feed.columns).collect()) == as_bag(feed.collect())
+        assert table.read().where("channel = 'app'").count() == part(4).count()
+        table.compact()
+    days = feed.select(F.to_date("arrived_at")).distinct().count()
+    assert files(table.read()) <= 2 * days and before > 20

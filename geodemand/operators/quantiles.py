@@ -12,6 +12,7 @@ counts. Only values inside the narrow brackets ever meet in one task.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -21,8 +22,11 @@ BRACKET_ACCURACY = 10_000
 
 
 def approx_percentiles(df: DataFrame, column: str, probs: list[float], rank_error: float) -> list:
-    """Approximate percentiles with at most ``rank_error`` relative rank error."""
-    accuracy = max(1, int(round(1.0 / rank_error)))
+    """Approximate percentiles with at most ``rank_error`` relative rank error.
+
+    The sketch rounds ranks, which counts among few values, so it runs at half the error.
+    """
+    accuracy = math.ceil(2 / rank_error)
     row = df.agg(
         F.percentile_approx(F.col(column), probs, accuracy).alias("q")
     ).first()

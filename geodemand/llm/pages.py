@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,6 +32,8 @@ STOP_WORDS = frozenset(
 
 #: Scripts written without spaces between words, such as Chinese, Japanese and Thai.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: Begins a tag or a comment.
+TAG_START = re.compile("<[A-Za-z/!?]")
 #: Words from which a block is long enough to tell by itself.
 LONG = 12
 #: Elements whose text a reader never sees as such, or that hold controls.
@@ -84,6 +87,7 @@ class BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self.guesses = [Guess(0, "")]  # the first one stands for the page
         self.open: list[tuple[str, str, int]] = []  # holders, the place they make and the guess
+        self.n_open: Counter[str] = Counter()  # how many of them have each name
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -100,9 +104,15 @@ class BlockParser(HTMLParser):
     def guess(self) -> int:
         return self.open[-1][2] if self.open else 0
 
+    def leave(self) -> str:
+        """Close the innermost holder."""
+        tag = self.open.pop()[0]
+        self.n_open[tag] -= 1
+        return tag
+
     def end_head(self, tag: str = "") -> None:
         """Close a head that has no end tag before ``tag``, or before text."""
-        if tag == "body" and any(t == "head" for t, *_ in self.open):
+        if tag == "body" and self.n_open["head"]:
             self.handle_endtag("head")
         elif self.open and self.open[-1][0] == "head" and tag not in HEAD_PARTS:
             self.handle_endtag("head")
@@ -120,7 +130,7 @@ class BlockParser(HTMLParser):
             return
         if tag in MAIN:  # a menu that was never closed doesn't hold the article
             while self.open and self.open[-1][0] in ("nav", "menu", "ul", "ol"):
-                self.open.pop()
+                self.leave()
         around, guess = self.place(), self.guess()
         if around in ("unread", "frame"):
             place = around
@@ -134,13 +144,14 @@ class BlockParser(HTMLParser):
             place = "main" if tag in MAIN else around
             guess = self.guessed(tag, attrs)
         self.open.append((tag, place, guess))
+        self.n_open[tag] += 1
 
     def guessed(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """The guess that the text of a new element stands in."""
         guess = self.guess()
         names = [n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()]
         named = not FRAME_WORDS.isdisjoint(names)
-        outermost = tag in MAIN and all(t != "article" for t, *_ in self.open)
+        outermost = tag in MAIN and not self.n_open["article"]
         if tag == "form":
             self.guesses.append(Guess(guess, "unread"))
         elif tag != "body" and (named or (not outermost and any(w in FRAME_WORDS for n in names for w in re.split(r"[^a-z]+", n)))):
@@ -157,8 +168,8 @@ class BlockParser(HTMLParser):
         if tag in BLOCKS:
             self.end_block()
             self.links = 0
-        if any(tag == t for t, *_ in self.open):
-            while self.open.pop()[0] != tag:
+        if self.n_open[tag]:
+            while self.leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
@@ -242,7 +253,10 @@ def settle(blocks: list[Block], guesses: list[Guess], by_stops: bool) -> list[Bl
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none."""
     parser = BlockParser()
-    parser.feed(html)
+    # A tag without an end isn't shown, and the parser would try each one again to the end of the page.
+    last = html.rfind(">") + 1
+    unfinished = TAG_START.search(html, last)
+    parser.feed(html[: unfinished.start()] if unfinished else html)
     parser.close()
     parser.end_block()
     by_stops = stop_words_tell(parser.blocks)

@@ -157,13 +157,21 @@ def from_planes(planes: list[list[bytes]]) -> np.ndarray:
     return np.stack([np.frombuffer(b"".join(map(expand, p)), np.uint8) for p in planes], 1).reshape(-1).view("<u4")
 
 
-def with_token_ids(docs: DataFrame, text: str, vocabulary: str, end_id: int | None) -> DataFrame:
-    """``docs`` with ``ids``, as little-endian bytes, instead of the text; a null text has only the end id."""
+def id_type(vocabulary: str, end_id: int | None) -> str:
+    """The narrowest type that holds all ids: two bytes for most vocabularies, else four."""
+    from tokenizers import Tokenizer
+
+    greatest = max([end_id or 0, *Tokenizer.from_file(vocabulary).get_vocab().values()])
+    return "<u2" if greatest < 1 << 16 else "<u4"
+
+
+def with_token_ids(docs: DataFrame, text: str, vocabulary: str, end_id: int | None, kind: str = "<u4") -> DataFrame:
+    """``docs`` with ``ids``, as bytes of numbers of type ``kind``, instead of the text; a null text has only the end id."""
     encode = text_encoder(docs.sparkSession, vocabulary)
-    end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
+    end = np.array([] if end_id is None else [end_id], kind).tobytes()
 
     def of(texts: list[bytes | None]) -> dict[str, object]:
-        return {"ids": [x.tobytes() + end for x in encode(texts)]}
+        return {"ids": [x.astype(kind).tobytes() + end for x in encode(texts)]}
 
     return with_columns(docs, text, "ids binary", of, keep_text=False)
 
@@ -184,13 +192,15 @@ def write_tokens(
 ) -> None:
     """Write the ids of all texts to ``path``, in ascending order of ``id``, null ids first.
 
-    Texts are encoded where they are read, and only their ids travel. Parts
+    Texts are encoded where they are read, and only their ids travel, each in
+    two bytes if the vocabulary allows: tasks hold many of them at once. Parts
     are ranges of ``id``, so their order is the order of the documents. Rows
     with equal ids all stay, in order of their tokens.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     placed, parts = byte_ranges(rows, "id", "text", PART_BYTES, "part")
-    encoded = with_token_ids(placed, "text", vocabulary, end_id)
+    kind = id_type(vocabulary, end_id)
+    encoded = with_token_ids(placed, "text", vocabulary, end_id, kind)
     ordered = encoded.repartitionById(parts, "part").sortWithinPartitions("part", "id", "ids")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +218,7 @@ def write_tokens(
         for batch in batches:
             columns = (batch.column(batch.schema.get_field_index(c)) for c in ("part", "id", "ids"))
             for p, i, tokens in zip(*columns, strict=True):
-                p, i, tokens = p.as_py(), i.as_py(), np.frombuffer(tokens.as_py(), "<u4")
+                p, i, tokens = p.as_py(), i.as_py(), np.frombuffer(tokens.as_py(), kind)
                 if held and (p != part or size >= CHUNK_TOKENS):
                     yield chunk()
                     start, size, ids, held = start + size, 0, [], []

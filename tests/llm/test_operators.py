@@ -285,3 +285,20 @@ def test_quality_classifier_tells_phrases():
     scores = [weights[grams[a:b]].sum() / (b - a) for a, b in zip(at[:-1], at[1:], strict=True)]
     good = labels[300:] == 1
     assert min(np.array(scores)[good]) > max(np.array(scores)[~good])
+
+
+def test_ids_travel_in_two_bytes_if_they_fit(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    vocabulary = tokens.default_vocabulary()
+    docs = spark.createDataFrame([(1, "a b a"), (2, None)], "doc_id long, text string")
+    kind = tokens.id_type(vocabulary, 2)
+    moved = tokens.with_token_ids(docs, "text", vocabulary, 2, kind).select("doc_id", F.octet_length("ids")).collect()
+    assert kind == "<u2" and dict(moved) == {1: 8, 2: 2}
+
+    large = Tokenizer(models.WordLevel({"?": 0, "a": 65_535, "b": 65_536}, unk_token="?"))  # made up for this test
+    large.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    large.save(f"{tmp_path}/large.json")
+    tokens.write_tokens(docs, f"{tmp_path}/t", f"{tmp_path}/large.json")
+    found = tokens.read_tokens(spark, f"{tmp_path}/t", lambda ids: ids.tolist(), "tokens array<long>").collect()
+    assert {r.id: r.tokens for r in found} == {1: [65_535, 65_536, 65_535, 2], 2: [2]}

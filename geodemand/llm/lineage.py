@@ -4,25 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from geodemand.session import checkpoint_dir, work_root
+from geodemand.operators.stored import stored
+
+__all__ = ["small", "stored"]
 
 #: Rows of a few numbers each that may be sent to every executor.
 BROADCAST_ROWS = 500_000
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and kept in the shared checkpoint folder.
-
-    Later steps read the files, so neither their plans nor a lost executor
-    reach back further. Spark removes the files with the result, where
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
-    """
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_dir(rows.sparkSession) or f"{work_root(rows.sparkSession)}/checkpoints")
-    return rows.checkpoint()
-
-
 def small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``rows``, marked for broadcast if they are few; else a join shuffles both sides.
 

@@ -4,7 +4,8 @@ Points are grouped by grid cell. On ever coarser grids, a cell looks for a
 corner of a polygon in its neighbourhood. The first grid that has one bounds how
 far away the nearest edge can be, and so how wide a window must be searched. Of
 the edges in it, the cell keeps those that may be the nearest to some point
-inside it; only these are measured for each point.
+inside it; only these are measured for each point. They grow with the polygons,
+not with the points, so they go to the points, which stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from geodemand.operators.spatial import cell_side_for
+from geodemand.operators.spatial import BROADCAST_LIMIT, cell_side_for
+from geodemand.operators.stored import stored
 
 #: Smaller distances count as none, and equal ones differ by no more.
 TOLERANCE = 1e-9
@@ -91,18 +93,22 @@ def nearest_polygon(points: DataFrame, edges: DataFrame, inside: str, lon: str =
     if edges.isEmpty():
         return points.select("*", *nothing)
     side = cell_side_for(edges)
-    placed = points.withColumns({"cx": F.floor(F.col(lon) / side), "cy": F.floor(F.col(lat) / side)})
+    # The points are read for their cells, and again to be measured.
+    placed = stored(points.withColumns({"cx": F.floor(F.col(lon) / side), "cy": F.floor(F.col(lat) / side)}))
     known = F.coalesce((F.abs(lon) < float("inf")) & (F.abs(lat) < float("inf")), F.lit(False))  # not for NaN either
     cells = placed.where(known).select("cx", "cy").distinct().persist()
+    near = nearby_edges(cells, edges, side).persist()
+    if (near.agg(F.sum(F.size("edges"))).first()[0] or 0) <= BROADCAST_LIMIT:
+        near = F.broadcast(near)
     own = F.when(F.col(inside).isNotNull(), F.array(F.struct(F.lit(0.0).alias("d"), F.col(inside).cast("bigint").alias("key"))))
 
     def measured(e: Column) -> Column:
         d = _distance(F.col(lon), F.col(lat), e)
         return F.struct(F.when(d < TOLERANCE, 0.0).otherwise(d).alias("d"), e.key.cast("bigint").alias("key"))
 
-    far = placed.where(known).join(nearby_edges(cells, edges, side), ["cx", "cy"]).withColumn(
+    far = placed.where(known).join(near, ["cx", "cy"]).withColumn(
         "far", F.concat(F.transform("edges", measured), F.coalesce(own, F.array().cast("array<struct<d:double,key:bigint>>")))
     )
     least = far.withColumn("distance", F.array_min("far").d)
     nearest = F.array_min(F.transform(F.filter("far", lambda x: x.d <= F.col("distance") + TOLERANCE), lambda x: x.key))
-    return least.select(*points.columns, nearest.alias("key"), "distance").union(points.where(~known).select("*", *nothing))
+    return least.select(*points.columns, nearest.alias("key"), "distance").union(placed.where(~known).select(*points.columns, *nothing))

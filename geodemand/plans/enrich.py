@@ -69,15 +69,12 @@ def with_zone(orders: DataFrame, index: ZoneIndex) -> DataFrame:
     """Add ``objectid``, ``district`` and ``neighborhood`` of each order's point."""
     located = locate_points(orders, index, hit="_zone")
     matched = F.col("_zone").isNotNull()
+    # The stored label comes first: where there is one, the zone is looked up only once.
     return located.select(
         *[F.col(c) for c in orders.columns],
         F.col("_zone.key").alias("objectid"),
-        F.when(matched, F.coalesce(F.col("_zone.district"), F.lit(NULL_LABEL)))
-        .otherwise(F.lit(UNKNOWN_DISTRICT))
-        .alias("district"),
-        F.when(matched, F.coalesce(F.col("_zone.neighborhood"), F.lit(NULL_LABEL)))
-        .otherwise(F.lit(UNKNOWN_NEIGHBORHOOD))
-        .alias("neighborhood"),
+        F.coalesce("_zone.district", F.when(matched, NULL_LABEL).otherwise(UNKNOWN_DISTRICT)).alias("district"),
+        F.coalesce("_zone.neighborhood", F.when(matched, NULL_LABEL).otherwise(UNKNOWN_NEIGHBORHOOD)).alias("neighborhood"),
     )
 
 

@@ -87,3 +87,19 @@ def test_unresolved_orders_equal_plain_search(spark, data_root, folder):
     assert {r.order_id for r in found} == unresolved & in_city and len(found) == len(unresolved & in_city)
     zones = spark.read.parquet(f"{tables}/zones.parquet").where("identificacion IS NOT NULL")
     compare(found, list(rings_of(spark, zones).items()))
+
+
+def test_points_are_computed_once_and_measured_where_they_are(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    ids = spark.range(0, 400, 1, 8).selectExpr("id", "id / 100 AS latitude", "5.0D AS longitude")
+    points = ids.mapInPandas(count, ids.schema)
+    zones = spark.createDataFrame([(1, "01", "a", wkb_polygon([SQUARE(0, 0, 4)]))], ZONES)
+    found = areas.suggest_zones(points, zones).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(found) == made.value == 400 and {r.distance for r in found} == {1.0}
+    assert len({r.task for r in found}) == 8

@@ -229,10 +229,11 @@ def _crossing(px: Column | str, py: Column | str) -> str:
 
 def _on_edge(px: str, py: str) -> str:
     """SQL lambda body: point (px, py) lies on edge e (vertices included)."""
+    # The latitude comes first: it rules out most edges at the least cost.
     return (
-        f"(e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1) = 0 AND "
+        f"{py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2) AND "
         f"{px} BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2) AND "
-        f"{py} BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)"
+        f"(e.x2 - e.x1) * ({py} - e.y1) - (e.y2 - e.y1) * ({px} - e.x1) = 0"
     )
 
 

@@ -16,6 +16,8 @@ from geodemand.operators.dedup import kept_orders
 from geodemand.operators.spatial import ZoneIndex
 from geodemand.plans.enrich import with_zone
 
+TIME_PARTS = ["year", "month", "day", "hour", "minute", "second"]
+
 
 def timed_orders(
     feed: DataFrame, columns: Sequence[str], keep_arrival: bool = False
@@ -40,11 +42,12 @@ def orders_from_enriched(enriched: DataFrame) -> DataFrame:
     """Report input from the enriched-orders table: no second dedup or zone join.
 
     The enriched table already holds one row per order id with its zone; this
-    restores the raw ``date`` text and the parsed ``event_time`` and
-    ``approved_date`` the reports group on.
+    restores the raw ``date`` text, and puts the ``event_time`` and
+    ``approved_date`` the reports group on together from the calendar parts,
+    which costs far less than parsing the text for each report.
     """
     return (
         enriched.withColumnRenamed("event_date", "date")
-        .withColumn("event_time", parse_event_time("date"))
-        .withColumn("approved_date", F.to_date("event_time"))
+        .withColumn("event_time", F.make_timestamp(*[f"event_{part}" for part in TIME_PARTS]))
+        .withColumn("approved_date", F.make_date("event_year", "event_month", "event_day"))
     )

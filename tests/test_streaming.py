@@ -120,6 +120,29 @@ def test_restarts_over_arrival_chunks_equal_one_batch(spark, tables_dir):
     assert as_bag(got.collect()) == as_bag(expected.collect())
 
 
+def test_a_stream_continues_from_state_with_counted_rows(spark, tables_dir, tmp_path, monkeypatch):
+    feed = spark.read.parquet(f"{tables_dir}/order_feed.parquet")
+    early = F.col("arrived_at") < F.lit("2025-04-01").cast("timestamp")
+    deltas = BatchTable(spark, f"{tmp_path}/deltas")
+
+    def run(rows):
+        rows.write.mode("append").parquet(f"{tmp_path}/log")
+        stream = stream_parquet_table(spark, f"{tmp_path}/log", feed.schema)
+        P.running_report(spark, stream, deltas, f"{tmp_path}/checkpoint", ["quantity_products", "date"], P.daily_delta)
+
+    def counted(session):
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", P.ROCKSDB_PROVIDER)
+        session.conf.set(P.COUNT_STATE_ROWS, "true")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "use_rocksdb_state", counted)
+        run(feed.where(early))
+    run(feed.where(~early))
+    assert spark.conf.get(P.COUNT_STATE_ROWS) == "false"
+    expected = reports.daily_operations(timed_orders(feed, ["order_id", "quantity_products"]))
+    assert as_bag(P.daily_operations_view(deltas.read()).collect()) == as_bag(expected.collect())
+
+
 def test_replayed_batch_overwrites_its_own_output(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = BatchTable(spark, f"{work}/t")

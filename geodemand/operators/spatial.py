employee_daily_routes: test points against fewer edges, shuffle order ids once

Symptom: employee_daily_routes spends most of its CPU time on finding out which stops lie in the city, and shuffles more than it needs.
Evidence: On 1.15 million orders, the stage that tests points took 21 s of JVM CPU. The whole outline was cut into a few large cells, so a point near the border met hundreds of edges. Both windows carried order ids they did not need.
Fix: The outline gets about as many cells as it has edges. The windows get plain columns, and no order id once the stops of an hour are chained.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 754 -> 620 s, shuffle 2.56 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2699 -> 1724 s, shuffle 15.42 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 672 -> 640 s, shuffle 2.46 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -192,22 +192,22 @@ def union_boundary_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def cell_side_for(edges: DataFrame, cells_per_zone: int = CELLS_PER_ZONE) -> float:
+def cell_side_for(edges: DataFrame, cells_per_zone: int | None = CELLS_PER_ZONE) -> float:
     """A power-of-two cell side near 1/``cells_per_zone`` of the median zone extent.
 
-    Powers of two keep ``floor(x / side)`` exact for binary doubles.
+    With None, a zone gets about as many cells as it has edges, so the edges
+    that a point is tested against grow only with the square root of their
+    number. Powers of two keep ``floor(x / side)`` exact for binary doubles.
     """
-    ext = edges.groupBy("key").agg(
-        F.greatest(
-            F.max(F.greatest("x1", "x2")) - F.min(F.least("x1", "x2")),
-            F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2")),
-        ).alias("extent")
+    across = F.sqrt(F.count(F.lit(1))) if cells_per_zone is None else F.lit(cells_per_zone)
+    extent = F.greatest(
+        F.max(F.greatest("x1", "x2")) - F.min(F.least("x1", "x2")),
+        F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2")),
     )
-    row = ext.agg(F.percentile_approx("extent", 0.5, 1000).alias("m")).first()
-    median = row["m"] if row and row["m"] else 1.0
-    if median <= 0:
-        median = 1.0
-    return 2.0 ** math.floor(math.log2(median / cells_per_zone))
+    sides = edges.groupBy("key").agg((extent / across).alias("side"))
+    row = sides.agg(F.percentile_approx("side", 0.5, 1000).alias("m")).first()
+    median = row["m"] if row and row["m"] and row["m"] > 0 else 1.0 / CELLS_PER_ZONE
+    return 2.0 ** math.floor(math.log2(median))
 
 
 def _cell(c: Column, side: float) -> Column:
@@ -260,18 +260,20 @@ def build_index(
     labels: DataFrame | None = None,
     side: float | None = DEFAULT_CELL,
     label_columns: tuple[str, ...] = (),
+    cells_per_zone: int | None = CELLS_PER_ZONE,
 ) -> ZoneIndex:
     """Build the grid index from zone edges (key, part, x1, y1, x2, y2).
 
     ``labels`` (key plus ``label_columns``) are carried into each candidate so
     the lookup needs no second join. The index is materialised with
     ``cache`` and sized with one small job, which decides how it is joined.
-    With ``side`` None the cell side is chosen from the zones' size.
+    With ``side`` None the cell side is chosen from the zones' size (see
+    ``cell_side_for``).
     """
     # Every branch below reads the edges; decode them once.
     edges = edges.select("key", "part", "x1", "y1", "x2", "y2").cache()
     if side is None:
-        side = cell_side_for(edges)
+        side = cell_side_for(edges, cells_per_zone)
     zone = ["key", "part"]
     e = edges.select(
         *zone,

@@ -57,7 +57,9 @@ def service_index(outline: DataFrame, side: float | None = DEFAULT_CELL) -> Zone
     alone = edges.select(F.lit(0).cast("bigint").alias("key"), part, "x1", "y1", "x2", "y2")
     together = union_boundary_edges(split_at_vertices(edges))
     outer = F.struct(F.lit(-1).cast("bigint").alias("key"), F.lit(-1).alias("part")).alias("part")
-    return build_index(alone.union(together.select("key", outer, "x1", "y1", "x2", "y2")), side=side)
+    lines = alone.union(together.select("key", outer, "x1", "y1", "x2", "y2"))
+    # One region as large as the city has many edges, and needs finer cells than a zone.
+    return build_index(lines, side=side, cells_per_zone=None)
 
 
 def within_service_area(orders: DataFrame, index: ZoneIndex) -> DataFrame:

@@ -6,7 +6,7 @@ small parts of one customer or rep (months, or the stops of one hour).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from geodemand.functions.expressions import NULL_LABEL, UNKNOWN_DISTRICT, UNKNOWN_NEIGHBORHOOD, id_value
@@ -99,29 +99,39 @@ def _km(a: str, b: str) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
 
 
+def _point_before(latitude: str, longitude: str, window: WindowSpec) -> Column:
+    """The point of the row before, with null coordinates in the first row."""
+    return F.struct(
+        F.lag(latitude).over(window).alias("latitude"), F.lag(longitude).over(window).alias("longitude")
+    )
+
+
 def employee_daily_routes(stops: DataFrame, employees: DataFrame) -> DataFrame:
     """Distance each rep covers per day from stop to stop.
 
     Stops are chained within each hour first and the hours then joined, so no
-    task sorts a busy rep's whole day.
+    task sorts a busy rep's whole day. Windows get plain columns: what they
+    compute from others would travel through the shuffle a second time.
     """
-    stop = F.struct("event_time", "order_id", "latitude", "longitude")
     rows = _of_master(stops, employees, "employee_id").select(
-        "employee_id", F.to_date("event_time").alias("day"), F.hour("event_time").alias("hour"), stop.alias("stop")
+        "employee_id", F.date_trunc("hour", "event_time").alias("hour"), "event_time", "order_id", "latitude", "longitude"
     )
-    in_hour = Window.partitionBy("employee_id", "day", "hour").orderBy("stop.event_time", F.col("stop.order_id").asc_nulls_first())
+    in_hour = Window.partitionBy("employee_id", "hour").orderBy("event_time", F.col("order_id").asc_nulls_first())
     hours = (
-        rows.withColumn("before", F.lag("stop").over(in_hour))
-        .groupBy("employee_id", "day", "hour")
+        rows.withColumn("before", _point_before("latitude", "longitude", in_hour))
+        .withColumn("stop", F.struct("event_time", "order_id", "latitude", "longitude"))
+        .groupBy("employee_id", "hour")
         .agg(
             F.count(F.lit(1)).alias("stops"),
             F.min("stop").alias("first"),
             F.max("stop").alias("last"),
             F.sum(_km("before", "stop")).alias("km"),
         )
-        .withColumn("before", F.lag("last").over(Window.partitionBy("employee_id", "day").orderBy("hour")))
+        .withColumn("day", F.to_date("hour"))
     )
-    return hours.groupBy("employee_id", "day").agg(
+    in_day = Window.partitionBy("employee_id", "day").orderBy("hour")
+    joined = hours.withColumn("before", _point_before("last.latitude", "last.longitude", in_day))
+    return joined.groupBy("employee_id", "day").agg(
         F.sum("stops").cast("bigint").alias("stops"),
         F.min("first.event_time").alias("first_stop"),
         F.max("last.event_time").alias("last_stop"),

@@ -89,6 +89,27 @@ def test_territory_and_routes(spark, tables_dir):
         assert routes[key]["distance_km"] == pytest.approx(sum(map(km, day, day[1:])), abs=1e-3)
 
 
+def columns_below_windows(plan):
+    """The types of the columns that each window of a plan gets, the last window first."""
+    kinds = [plan.child().schema().simpleString()] if plan.nodeName() == "Window" else []
+    return kinds + [k for i in range(plan.children().size()) for k in columns_below_windows(plan.children().apply(i))]
+
+
+def test_routes_carry_order_ids_once_and_only_to_order_stops(spark):
+    # Made-up stops: one degree of latitude apart, two at the same time, one without an id, one at another hour.
+    stops = spark.createDataFrame(
+        [("a", "7", 1.0, "08:00:00"), (None, "07", 0.0, "08:00:00"), ("b", "7", 2.0, "08:30:00"), ("A", "7", 4.0, "10:00:00"),
+         ("c", "8", 5.0, "10:00:00"), ("d", "9", 6.0, "10:00:00"), ("e", None, 6.0, "10:00:00"), ("f", "7", 9.0, None)],
+        "order_id STRING, employee_id STRING, latitude DOUBLE, time STRING",
+    ).selectExpr("order_id", "employee_id", "latitude", "0D AS longitude", "CAST('2025-03-01 ' || time AS TIMESTAMP) AS event_time")
+    routes = insights.employee_daily_routes(stops, spark.createDataFrame([(7,), (8,)], "employee_id INT"))
+    degree = math.radians(1) * insights.EARTH_RADIUS_KM
+    got = {r["employee_id"]: (r["stops"], str(r["first_stop"])[11:], str(r["last_stop"])[11:], r["distance_km"]) for r in routes.collect()}
+    assert got == {7: (4, "08:00:00", "10:00:00", pytest.approx(4 * degree)), 8: (1, "10:00:00", "10:00:00", 0.0)}
+    days, hours = columns_below_windows(routes._jdf.queryExecution().optimizedPlan())
+    assert (days.count("string"), hours.count("string")) == (0, 1)
+
+
 def test_demand_shift(spark, tables_dir):
     features = jobs.feature_rows(spark, tables_dir).where(F.col("event_date").isNotNull() & F.col("quantity_products").isNotNull())
     sides = defaultdict(lambda: ([], []))

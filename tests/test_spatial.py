@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import struct
 
 import numpy as np
@@ -126,6 +127,20 @@ def test_service_area_shared_edge_is_inside(spark):
     assert inside == {0, 1}
 
 
+def test_points_meet_few_edges_of_a_detailed_outline(spark):
+    circle = [(math.cos(2 * math.pi * i / 1600), math.sin(2 * math.pi * i / 1600)) for i in range(1600)]
+    outline = spark.createDataFrame([("a", bytearray(wkb_polygon([circle])))], "dptompio STRING, geometry BINARY")
+    index = areas.service_index(outline)
+    most = index.cells.select(F.explode("candidates.edges").alias("e")).agg(F.max(F.size("e"))).first()[0]
+    assert most < 1600 / 8
+    pts = spark.createDataFrame(
+        [(i, r * math.cos(i), r * math.sin(i)) for i in range(40) for r in (0.0, 0.5, 0.999, 1.001)],
+        "i INT, longitude DOUBLE, latitude DOUBLE",
+    )
+    inside = areas.within_service_area(pts, index).collect()
+    assert len(inside) == 3 * 40 and all(math.hypot(r["longitude"], r["latitude"]) < 1 for r in inside)
+
+
 def test_overlapping_parts_and_empty_zones(spark):
     z = zones_df(spark, [
         (1, "D", "two", wkb_multipolygon([[SQUARE], [[(2, 2), (6, 2), (6, 6), (2, 6)]]])),

quarantine_bad_orders: shuffle whole orders once instead of up to three times

Symptom: quarantine_bad_orders moves whole orders through several shuffles, and removes repeated files three times over.
Evidence: On 1.15 million orders, Spark's event log shows 354 MB of shuffle written and 470 MB read. Orders were gathered by file, then again by order id, and read once more for files without an id.
Fix: The earliest file of each order id is found from the id, arrival time and file name alone. It then meets the orders on the file name, by which they are already gathered. Files without an id go the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1020 -> 693 s, shuffle 3.53 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 4.64 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 4066 -> 2626 s, shuffle 21.26 -> 13.23 GB, spill 0.00 -> 0.00 GB, read 28.53 -> 28.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1009 -> 721 s, shuffle 3.52 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.62 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -59,18 +59,16 @@ def route_landed_files(feed: DataFrame, service_index: ZoneIndex) -> DataFrame:
     no_point, outside_city. Status is ``clean`` when all pass, else
     ``quarantined``.
     """
-    files = feed.dropDuplicates(["file_name"])
-    with_id = files.where(F.col("order_id").isNotNull())
-    # The earliest copy per id; rows without an id stay out of this shuffle,
-    # and a hot id is split by adaptive skew handling in the join.
-    earliest = with_id.groupBy("order_id").agg(
-        F.min(F.struct(*[F.col(k) for k in ORDER_KEYS])).alias("_first")
+    # A file is a repeat unless it holds the earliest copy of its id. Files that
+    # do are found from the narrow keys and meet the others on the file name:
+    # whole rows travel once, and neither missing nor busy ids gather in a task.
+    earliest = (
+        feed.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min(F.struct(*ORDER_KEYS)).alias("first"))
+        .select("first.file_name", F.lit(True).alias("_first"))
     )
-    checked = with_id.join(earliest, "order_id").withColumn(
-        "_dup",
-        (F.col("_first.arrived_at") != F.col("arrived_at"))
-        | (F.col("_first.file_name") != F.col("file_name")),
-    ).drop("_first")
+    checked = feed.dropDuplicates(["file_name"]).join(earliest, "file_name", "left")
     lat, lon = F.col("latitude"), F.col("longitude")
     no_point = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
     bad_id = (
@@ -81,19 +79,15 @@ def route_landed_files(feed: DataFrame, service_index: ZoneIndex) -> DataFrame:
     )
     located = locate_points(checked, service_index, hit="_area")
     reason = (
-        F.when(F.col("_dup"), "duplicate_order")
+        F.when(F.col("order_id").isNull(), "missing_order_id")
+        .when(F.col("_first").isNull(), "duplicate_order")
         .when(parse_event_time("date").isNull(), "bad_date")
         .when(F.col("quantity_products").isNull() | (F.col("quantity_products") < 1), "bad_quantity")
         .when(bad_id, "bad_id")
         .when(no_point, "no_point")
         .when(F.col("_area").isNull(), "outside_city")
     )
-    cols = feed.columns
-    decided = located.select(*cols, reason.alias("reason"))
-    missing = files.where(F.col("order_id").isNull()).select(
-        *cols, F.lit("missing_order_id").alias("reason")
-    )
-    return decided.unionByName(missing).withColumn(
+    return located.select(*feed.columns, reason.alias("reason")).withColumn(
         "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
     )
 

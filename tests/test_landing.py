@@ -106,3 +106,23 @@ def test_quarantine_matches_pandas_rules(spark, data_root):
     expected = {r["file_name"]: (("clean", None) if reason(r) is None else ("quarantined", reason(r)))
                 for _, r in files.iterrows()}
     assert got == expected
+
+
+def test_quarantine_gathers_landing_files_once(spark):
+    from geodemand.plans import areas, quality
+    from helpers import wkb_polygon
+
+    outline = spark.createDataFrame([("a", bytearray(wkb_polygon([[(0, 0), (4, 0), (4, 4), (0, 4)]])))], "dptompio STRING, geometry BINARY")
+    # Made-up orders: (id, file, minute of arrival); f1 is listed twice, f3 and f2 arrive together, two files have no id.
+    landed = [("a", "f1", 1), ("a", "f1", 1), ("a", "f0", 2), ("b", "f3", 1), ("b", "f2", 1), (None, "f4", 1), (None, "f5", 1)]
+    feed = spark.createDataFrame(
+        [(i, "1", "2", 3.0, "01/03/2025 08:00:00", 1.0, 1.0, f, T0 + dt.timedelta(minutes=m)) for i, f, m in landed],
+        "order_id STRING, customer_id STRING, employee_id STRING, quantity_products DOUBLE, date STRING, "
+        "latitude DOUBLE, longitude DOUBLE, file_name STRING, arrived_at TIMESTAMP",
+    )
+    routed = quality.quarantine_decisions(feed, areas.service_index(outline))
+    repeat, missing = ("quarantined", "duplicate_order"), ("quarantined", "missing_order_id")
+    assert sorted((r["file_name"], (r["status"], r["reason"])) for r in routed.collect()) == [
+        ("f0", repeat), ("f1", ("clean", None)), ("f2", ("clean", None)), ("f3", repeat), ("f4", missing), ("f5", missing)]
+    assert routed._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [file_name#") == 1
+    assert quality.quarantine_decisions(feed.limit(0), areas.service_index(outline)).isEmpty()

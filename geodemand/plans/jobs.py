scaled_feature_vectors: compute the feature rows once

Symptom: scaled_feature_vectors reads the whole order log four times.
Evidence: On 1.15 million orders, Spark's event log shows 4.60 million rows read and 418 MB of shuffle written. Each of the three fitting steps, and then the result, deduplicated and located all orders again.
Fix: The job writes the feature table first, as the model jobs do, and fits and codes from that table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1043 -> 416 s, shuffle 3.99 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4442 -> 1271 s, shuffle 23.95 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 18.65 -> 4.67 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1029 -> 391 s, shuffle 4.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.79 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -523,7 +523,8 @@ def fit_boosted_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scaled_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.scaled_feature_vectors(feature_rows(spark, tables_dir))
+    """Model input of each feature row; fitting its coding reads the rows several times."""
+    return models.scaled_feature_vectors(_feature_table(spark, tables_dir))
 
 
 def model_bias_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def test_vector_layout(spark, rows):
     assert r["features"][3] == 1.0 and sum(r["features"][3:3 + n]) == 1.0
 
 
+def test_vectors_come_from_the_stored_features(spark, data_root, rows):
+    vecs = jobs.scaled_feature_vectors(spark, f"{data_root}/sf0.001")
+    assert not [f for f in vecs.inputFiles() if "order_feed" in f]
+    vector = lambda r: (r["neighborhood"], str(r["event_date"]), [round(x, 9) for x in r["features"]])
+    assert sorted(map(vector, vecs.collect())) == sorted(map(vector, models.scaled_feature_vectors(rows).collect()))
+
+
 def test_linear_residuals_sum_to_zero(spark, rows):
     pred = models.predictions(models.fit(rows, "LinearRegression"), rows)
     r = pred.where(F.col("quantity_products").isNotNull()).agg(
